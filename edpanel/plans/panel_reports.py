@@ -295,3 +295,250 @@ def store_integrity_check(facts: DataFrame, orgs: DataFrame) -> DataFrame:
                          F.coalesce(F.col(name), zero).cast("bigint").alias("violations"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL of each report, written for DuckDB over tables named like the
+# sources; the tests compare every report with it.
+
+_EMERGENCY_SUM = ("(coalesce(EmergencyType1, 0) + coalesce(EmergencyType2, 0)"
+                  " + coalesce(EmergencyOther, 0))")
+
+COMPLETE_COHORT_SQL = """
+SELECT OrgCode, count(DISTINCT Period) AS periods FROM monthly_facts GROUP BY OrgCode
+HAVING count(DISTINCT Period) = (SELECT count(DISTINCT Period) FROM monthly_facts)
+"""
+
+ALWAYS_POSITIVE_COHORT_SQL = """
+WITH pos AS (SELECT * FROM monthly_facts WHERE Twelveplus > 0)
+SELECT OrgCode, count(DISTINCT Period) AS positive_periods FROM pos GROUP BY OrgCode
+HAVING count(DISTINCT Period) = (SELECT count(DISTINCT Period) FROM pos)
+"""
+
+COHORT_HISTORY_SQL = """
+WITH periods AS (SELECT DISTINCT Period FROM monthly_facts),
+members AS (
+  SELECT p.Period, f.OrgCode
+  FROM periods p JOIN monthly_facts f ON f.Period <= p.Period
+  GROUP BY p.Period, f.OrgCode
+  HAVING count(DISTINCT f.Period) = (SELECT count(*) FROM periods q WHERE q.Period <= p.Period)),
+sizes AS (
+  SELECT p.Period, count(m.OrgCode) AS cohort
+  FROM periods p LEFT JOIN members m ON m.Period = p.Period GROUP BY p.Period)
+SELECT Period, cohort,
+       coalesce(lag(cohort) OVER (ORDER BY Period) - cohort, 0) AS dropped
+FROM sizes
+"""
+
+NATIONAL_EMERGENCY_SERIES_SQL = f"""
+SELECT Period, CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS EmergencySum,
+       count(DISTINCT OrgCode) AS organisations
+FROM monthly_facts GROUP BY Period
+"""
+
+EMERGENCY_TOTAL_BY_ORG_SQL = f"""
+SELECT OrgCode, CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS total, count(*) AS periods
+FROM monthly_facts GROUP BY OrgCode
+"""
+
+PEAK_LONG_WAIT_BY_ORG_SQL = """
+WITH p AS (SELECT OrgCode, max(Twelveplus) AS peak FROM monthly_facts GROUP BY OrgCode)
+SELECT p.OrgCode, p.peak,
+       (SELECT min(f.Period) FROM monthly_facts f
+        WHERE f.OrgCode = p.OrgCode AND f.Twelveplus = p.peak) AS peak_period
+FROM p
+"""
+
+EMERGENCY_SERIES_MAPS_SQL = f"""
+WITH s AS (SELECT OrgCode, Period, CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS v
+           FROM monthly_facts GROUP BY OrgCode, Period)
+SELECT OrgCode, map_from_entries(list(struct_pack(k := Period, v := v) ORDER BY Period)) AS series
+FROM s GROUP BY OrgCode
+"""
+
+LONG_WAIT_SERIES_ARRAYS_SQL = """
+SELECT OrgCode, list(Period ORDER BY Period) AS periods,
+       list(Twelveplus ORDER BY Period) AS "values"
+FROM monthly_facts GROUP BY OrgCode
+"""
+
+REPORTING_COMPLETENESS_SQL = """
+WITH t AS (SELECT count(DISTINCT Period) AS n FROM monthly_facts)
+SELECT OrgCode, min(Period) AS first_period, max(Period) AS last_period,
+       count(DISTINCT Period) AS reported,
+       (SELECT n FROM t) - count(DISTINCT Period) AS missing,
+       (SELECT n FROM t) = count(DISTINCT Period) AS complete
+FROM monthly_facts GROUP BY OrgCode
+"""
+
+REPORTING_GAPS_SQL = """
+WITH spans AS (SELECT OrgCode, min(Period) AS lo, max(Period) AS hi
+               FROM monthly_facts GROUP BY OrgCode),
+periods AS (SELECT DISTINCT Period FROM monthly_facts)
+SELECT s.OrgCode, p.Period
+FROM spans s JOIN periods p ON p.Period > s.lo AND p.Period < s.hi
+WHERE NOT EXISTS (SELECT 1 FROM monthly_facts f
+                  WHERE f.OrgCode = s.OrgCode AND f.Period = p.Period)
+"""
+
+ORGS_REPORTING_BY_PERIOD_SQL = """
+WITH spans AS (SELECT OrgCode, min(Period) AS lo, max(Period) AS hi
+               FROM monthly_facts GROUP BY OrgCode)
+SELECT f.Period, count(DISTINCT f.OrgCode) AS reporting,
+       (SELECT count(*) FROM spans s WHERE s.lo = f.Period) AS first_time,
+       (SELECT count(*) FROM spans s WHERE s.hi = f.Period) AS last_time
+FROM monthly_facts f GROUP BY f.Period
+"""
+
+ORGANISATIONS_PER_PARENT_SQL = """
+SELECT ParentOrg, count(DISTINCT OrgCode) AS organisations FROM org_register GROUP BY ParentOrg
+"""
+
+PARENT_EMERGENCY_TRENDS_SQL = f"""
+SELECT o.ParentOrg, f.Period, CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS EmergencySum,
+       count(DISTINCT f.OrgCode) AS organisations
+FROM monthly_facts f JOIN org_register o ON o.OrgCode = f.OrgCode
+GROUP BY o.ParentOrg, f.Period
+"""
+
+EMERGENCY_SHARE_OF_PARENT_SQL = f"""
+WITH r AS (
+  SELECT f.OrgCode, f.Period, o.ParentOrg, CAST({_EMERGENCY_SUM} AS BIGINT) AS EmergencySum
+  FROM monthly_facts f JOIN org_register o ON o.OrgCode = f.OrgCode),
+w AS (SELECT *, CAST(sum(EmergencySum) OVER (PARTITION BY ParentOrg, Period) AS BIGINT)
+               AS parent_sum FROM r)
+SELECT OrgCode, Period, ParentOrg, EmergencySum, parent_sum,
+       CASE WHEN parent_sum <> 0 THEN EmergencySum / parent_sum END AS share
+FROM w
+"""
+
+TOP_EMERGENCY_BY_PARENT_SQL = f"""
+WITH cohort AS (
+  SELECT OrgCode FROM monthly_facts GROUP BY OrgCode
+  HAVING count(DISTINCT Period) = (SELECT count(DISTINCT Period) FROM monthly_facts)),
+scores AS (
+  SELECT f.OrgCode, CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS score FROM monthly_facts f
+  WHERE f.OrgCode IN (SELECT OrgCode FROM cohort) GROUP BY f.OrgCode)
+SELECT o.ParentOrg, CAST(row_number() OVER (PARTITION BY o.ParentOrg
+                          ORDER BY s.score DESC, s.OrgCode) AS INTEGER) AS rank,
+       s.OrgCode, o.OrgName, s.score
+FROM scores s JOIN org_register o ON o.OrgCode = s.OrgCode
+QUALIFY rank <= 3
+"""
+
+TOP_LONG_WAIT_BY_PARENT_SQL = """
+WITH pos AS (SELECT * FROM monthly_facts WHERE Twelveplus > 0),
+cohort AS (
+  SELECT OrgCode FROM pos GROUP BY OrgCode
+  HAVING count(DISTINCT Period) = (SELECT count(DISTINCT Period) FROM pos)),
+scores AS (
+  SELECT f.OrgCode, max(f.Twelveplus) AS score FROM monthly_facts f
+  WHERE f.OrgCode IN (SELECT OrgCode FROM cohort) GROUP BY f.OrgCode)
+SELECT o.ParentOrg, CAST(row_number() OVER (PARTITION BY o.ParentOrg
+                          ORDER BY s.score DESC NULLS LAST, s.OrgCode) AS INTEGER) AS rank,
+       s.OrgCode, o.OrgName, s.score
+FROM scores s JOIN org_register o ON o.OrgCode = s.OrgCode
+QUALIFY rank <= 3
+"""
+
+MONTHLY_LONG_WAIT_LEADERS_SQL = """
+SELECT Period, CAST(row_number() OVER (PARTITION BY Period
+                     ORDER BY Twelveplus DESC, OrgCode) AS INTEGER) AS rank,
+       OrgCode, Twelveplus
+FROM monthly_facts WHERE Twelveplus IS NOT NULL
+QUALIFY rank <= 3
+"""
+
+_MONTH_OFFSET = "(CAST(substr({p}, 1, 4) AS INTEGER) * 12 + CAST(substr({p}, 6, 2) AS INTEGER))"
+
+EMERGENCY_MONTH_OVER_MONTH_SQL = f"""
+WITH r AS (SELECT OrgCode, Period, CAST({_EMERGENCY_SUM} AS BIGINT) AS EmergencySum,
+                  {_MONTH_OFFSET.format(p='Period')} AS m FROM monthly_facts)
+SELECT a.OrgCode, a.Period, a.EmergencySum, b.EmergencySum AS prev_sum,
+       a.EmergencySum - b.EmergencySum AS change
+FROM r a LEFT JOIN r b ON b.OrgCode = a.OrgCode AND b.m = a.m - 1
+"""
+
+ROLLING_EMERGENCY_AVERAGE_SQL = f"""
+WITH r AS (SELECT OrgCode, Period, CAST({_EMERGENCY_SUM} AS BIGINT) AS EmergencySum,
+                  {_MONTH_OFFSET.format(p='Period')} AS m FROM monthly_facts)
+SELECT a.OrgCode, a.Period, CAST(count(*) AS INTEGER) AS months,
+       avg(b.EmergencySum) AS avg3
+FROM r a JOIN r b ON b.OrgCode = a.OrgCode AND b.m BETWEEN a.m - 2 AND a.m
+GROUP BY a.OrgCode, a.Period
+"""
+
+LONG_WAIT_YEAR_OVER_YEAR_SQL = f"""
+WITH r AS (SELECT OrgCode, Period, Twelveplus, {_MONTH_OFFSET.format(p='Period')} AS m
+           FROM monthly_facts)
+SELECT a.OrgCode, a.Period, a.Twelveplus, b.Twelveplus AS last_year,
+       a.Twelveplus - b.Twelveplus AS change
+FROM r a LEFT JOIN r b ON b.OrgCode = a.OrgCode AND b.m = a.m - 12
+"""
+
+FOUR_HOUR_BREACH_RATE_SQL = """
+WITH r AS (
+  SELECT OrgCode, Period,
+         CAST(coalesce(AttType1, 0) + coalesce(AttType2, 0) + coalesce(AttOther, 0) AS BIGINT)
+           AS attendances,
+         CAST(coalesce(AttOver4Type1, 0) + coalesce(AttOver4Type2, 0)
+              + coalesce(AttOver4Other, 0) AS BIGINT) AS over_four
+  FROM monthly_facts)
+SELECT *, CASE WHEN attendances > 0 THEN over_four / attendances END AS breach_rate FROM r
+"""
+
+LONG_WAIT_TREND_SLOPE_SQL = f"""
+WITH r AS (SELECT OrgCode, CAST(Twelveplus AS DOUBLE) AS y,
+                  CAST({_MONTH_OFFSET.format(p='Period')} - (2020 * 12 + 8) AS DOUBLE) AS x
+           FROM monthly_facts WHERE Twelveplus IS NOT NULL)
+SELECT OrgCode, count(*) AS n, avg(y) AS mean, regr_slope(y, x) AS slope
+FROM r GROUP BY OrgCode HAVING count(*) >= 12
+"""
+
+APPROX_EMERGENCY_QUANTILES_SQL = f"""
+WITH r AS (SELECT Period, CAST({_EMERGENCY_SUM} AS BIGINT) AS v FROM monthly_facts),
+p AS (SELECT Period, v, row_number() OVER (PARTITION BY Period ORDER BY v) AS pos,
+             count(*) OVER (PARTITION BY Period) AS n
+      FROM r WHERE v > 0)
+SELECT Period, n,
+       max(CASE WHEN pos = CAST(ceil(0.5 * n) AS BIGINT) THEN v END) AS median,
+       max(CASE WHEN pos = CAST(ceil(0.9 * n) AS BIGINT) THEN v END) AS p90
+FROM p GROUP BY Period, n
+"""
+
+APPROX_TOP_LONG_WAIT_ORGS_SQL = """
+WITH t AS (SELECT OrgCode, CAST(sum(coalesce(Twelveplus, 0)) AS BIGINT) AS total
+           FROM monthly_facts GROUP BY OrgCode HAVING sum(coalesce(Twelveplus, 0)) > 0)
+SELECT OrgCode, total FROM t ORDER BY total DESC, OrgCode LIMIT 20
+"""
+
+SHARED_ORGANISATION_NAMES_SQL = """
+SELECT OrgName, list(DISTINCT OrgCode ORDER BY OrgCode) AS codes,
+       count(DISTINCT OrgCode) AS n
+FROM org_register WHERE OrgName IS NOT NULL GROUP BY OrgName
+HAVING count(DISTINCT OrgCode) >= 2
+"""
+
+
+STORE_INTEGRITY_CHECK_SQL = """
+SELECT 'duplicate_fact_keys' AS "check",
+       CAST((SELECT count(*) FROM monthly_facts)
+            - (SELECT count(*) FROM (SELECT DISTINCT Period, OrgCode FROM monthly_facts))
+            AS BIGINT) AS violations
+UNION ALL
+SELECT 'orphan_facts', CAST(count(*) AS BIGINT) FROM monthly_facts f
+WHERE NOT EXISTS (SELECT 1 FROM org_register o WHERE o.OrgCode = f.OrgCode)
+UNION ALL
+SELECT 'bad_period', CAST(count(*) AS BIGINT) FROM monthly_facts
+WHERE NOT coalesce(regexp_full_match(Period, '[0-9]{4}-(0[1-9]|1[0-2])'), false)
+UNION ALL
+SELECT 'duplicate_org_codes',
+       CAST((SELECT count(*) FROM org_register)
+            - (SELECT count(DISTINCT OrgCode) FROM org_register) AS BIGINT)
+UNION ALL
+SELECT 'null_measures', CAST(sum(""" + " + ".join(
+    f"CAST({m} IS NULL AS INTEGER)" for m in MEASURES) + """) AS BIGINT) FROM monthly_facts
+UNION ALL
+SELECT 'negative_measures', CAST(coalesce(sum(""" + " + ".join(
+    f"coalesce(CAST({m} < 0 AS INTEGER), 0)" for m in MEASURES) + """), 0) AS BIGINT)
+FROM monthly_facts
+"""
