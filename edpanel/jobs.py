@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edpanel.plans import panel_reports as reports
+from edpanel.plans import release_audits as audits
 from edpanel.plans import trends
 from edpanel.sources import tables as src
 
@@ -142,3 +143,66 @@ def shared_organisation_names(spark: SparkSession, folder: str) -> DataFrame:
 def store_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_integrity_check(src.monthly_facts(spark, folder),
                                          src.org_register(spark, folder))
+
+
+def parse_releases(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.parse_releases(src.release_lines(spark, folder))
+
+
+def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.refresh_rejects(src.release_lines(spark, folder))
+
+
+def normalise_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.normalise_periods(src.release_lines(spark, folder))
+
+
+def measure_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.measure_parse_audit(src.release_lines(spark, folder))
+
+
+def release_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.release_file_profile(src.release_lines(spark, folder))
+
+
+def release_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.release_total_reconciliation(src.release_lines(spark, folder))
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_rows(src.release_lines(spark, folder))
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_files(src.release_lines(spark, folder))
+
+
+def duplicate_release_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_release_lines(src.release_lines(spark, folder))
+
+
+def new_organisation_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.new_organisation_codes(src.release_lines(spark, folder),
+                                         src.org_register(spark, folder))
+
+
+def pending_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.pending_fact_keys(src.release_lines(spark, folder),
+                                    src.monthly_facts(spark, folder))
+
+
+def ignored_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.ignored_revisions(src.release_lines(spark, folder))
+
+
+def organisation_renames(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.organisation_renames(src.release_lines(spark, folder))
+
+
+def stored_vs_release_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.stored_vs_release_mismatches(src.monthly_facts(spark, folder),
+                                               src.release_lines(spark, folder))
+
+
+def approx_distinct_orgs_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_distinct_orgs_by_period(src.release_lines(spark, folder))
