@@ -20,7 +20,7 @@ def strip_whole_suffix(text: Column | str) -> Column:
 
 def is_whole_number_text(text: Column | str) -> Column:
     """True when the text is an optional minus followed by ASCII digits."""
-    return _col(text).rlike("^-?[0-9]+$")
+    return _col(text).rlike(r"\A-?[0-9]+\z")
 
 
 def to_count(text: Column | str) -> Column:

@@ -24,16 +24,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_number(name: Column | str) -> Column:
-    """1-12 for a full English month name in any case, else null."""
-    names = F.array(*[F.lit(m.upper()) for m in MONTH_NAMES])
-    pos = F.array_position(names, F.upper(_col(name)))
-    return F.when(pos > 0, pos.cast("int"))
+def month_digits(name: Column | str) -> Column:
+    """``01``-``12`` for a full English month name in any case, else null."""
+    upper = F.upper(_col(name))
+    case = None
+    for i, month in enumerate(MONTH_NAMES):
+        cond, digits = upper == F.lit(month.upper()), F.lit(f"{i + 1:02d}")
+        case = F.when(cond, digits) if case is None else case.when(cond, digits)
+    return case
 
 
 def is_four_digits(text: Column | str) -> Column:
     t = _col(text)
-    return (F.length(t) == 4) & t.rlike("^[0-9]{4}$")
+    return (F.length(t) == 4) & t.rlike(r"\A[0-9]{4}\z")
 
 
 def normalise_period(label: Column | str) -> Column:
@@ -44,10 +47,10 @@ def normalise_period(label: Column | str) -> Column:
     any later parts are ignored.  Anything else gives null.
     """
     parts = F.split(_col(label), "-", -1)
-    month = month_number(F.get(parts, 1))
+    month = month_digits(F.get(parts, 1))
     year = F.get(parts, 2)
     return F.when(month.isNotNull() & is_four_digits(year),
-                  F.format_string("%s-%02d", year, month))
+                  F.concat(year, F.lit("-"), month))
 
 
 def file_month(file_name: Column | str) -> Column:
@@ -56,10 +59,10 @@ def file_month(file_name: Column | str) -> Column:
     The month name and four-digit year right after ``Monthly-AE-`` decide it;
     anything after the year (such as ``-revised.csv``) is ignored.
     """
-    m = F.regexp_extract(_col(file_name), r"Monthly-AE-([A-Za-z]+)-([0-9]{4})", 1)
-    y = F.regexp_extract(_col(file_name), r"Monthly-AE-([A-Za-z]+)-([0-9]{4})", 2)
-    month = month_number(m)
-    return F.when(month.isNotNull() & (y != ""), F.format_string("%s-%02d", y, month))
+    pattern = r"Monthly-AE-([A-Za-z]+)-([0-9]{4})(?![0-9])"
+    month = month_digits(F.regexp_extract(_col(file_name), pattern, 1))
+    year = F.regexp_extract(_col(file_name), pattern, 2)
+    return F.when(month.isNotNull() & (year != ""), F.concat(year, F.lit("-"), month))
 
 
 def period_to_date(period: Column | str) -> Column:

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
-from edpanel.plans import trends
+from edpanel.plans import refresh, trends
+from edpanel.session import new_work_dir
+from edpanel.sources import code_list
 from edpanel.sources import tables as src
+from edpanel.sources.store import PanelStore
 
 DEFAULT_CODE = "R00"
 
@@ -206,3 +209,48 @@ def stored_vs_release_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_orgs_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return audits.approx_distinct_orgs_by_period(src.release_lines(spark, folder))
+
+
+def _seeded_store(spark: SparkSession, folder: str, label: str) -> PanelStore:
+    """A new store in the shared work folder, started from the folder's stored tables."""
+    store = PanelStore(new_work_dir(spark, label))
+    store.seed(src.org_register(spark, folder), src.monthly_facts(spark, folder))
+    return store
+
+
+def refresh_store(spark: SparkSession, folder: str) -> DataFrame:
+    store = _seeded_store(spark, folder, "refresh-store")
+    refresh.refresh(src.release_lines(spark, folder), store)
+    return store.facts(spark)
+
+
+def refresh_organisations(spark: SparkSession, folder: str) -> DataFrame:
+    store = _seeded_store(spark, folder, "refresh-organisations")
+    refresh.refresh(src.release_lines(spark, folder), store)
+    return store.organisations(spark)
+
+
+def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
+    store = PanelStore(new_work_dir(spark, "rebuild-store"))
+    refresh.refresh(src.release_lines(spark, folder), store)
+    return store.facts(spark)
+
+
+def refresh_date_range(spark: SparkSession, folder: str, period_from: str = "2026-01",
+                       period_to: str = "2026-06") -> DataFrame:
+    store = _seeded_store(spark, folder, "refresh-date-range")
+    refresh.refresh(src.release_lines(spark, folder), store,
+                    period_from=period_from, period_to=period_to)
+    return store.facts(spark)
+
+
+def month_by_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store = _seeded_store(spark, folder, "month-by-month")
+    refresh.refresh_file_by_file(src.release_lines(spark, folder), store)
+    return store.facts(spark)
+
+
+def export_code_list(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'code-list')}/code_list"
+    code_list.export_code_list(src.org_register(spark, folder), path)
+    return code_list.read_code_list(spark, path)

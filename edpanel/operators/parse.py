@@ -26,33 +26,43 @@ PARSED_COLUMNS = (["file_name", "line_no", "received_at", "Period", "OrgCode",
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated deliveries are copies."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no).
+
+    Repeated deliveries of a line are exact copies, so a distinct over the
+    four columns keeps one of each; it plans as a hash aggregate with a
+    map-side step, where a keyed ``dropDuplicates`` would sort.
+    """
+    return lines.select("file_name", "line_no", "received_at", "raw_text").distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text``, the split ``fields``, ``Period``, ``outcome`` and ``reason``."""
     text = strip_one_cr("raw_text")
+    # The split runs inside a one-element explode: filters on the outcome are
+    # then evaluated above it, and the CSV parser runs once per line instead
+    # of being copied into every expression that reads a field.
     df = (lines
           .withColumn("text", text)
-          .withColumn("fields", split_line(F.col("text"))))
-    label = F.col("fields.PeriodLabel")
-    period = normalise_period(label)
-    wrong_count = has_wrong_field_count(F.col("fields"))
-    reason = (F.when(wrong_count, F.lit(REASON_FIELD_COUNT))
-              .when(period.isNull(), F.lit(REASON_BAD_PERIOD))
-              .when(F.col("fields.OrgCode").isNull(), F.lit(REASON_BLANK_CODE)))
+          .select("*", F.explode(F.array(split_line(F.col("text")))).alias("fields")))
+    df = (df.withColumn("_label_period", normalise_period(F.col("fields.PeriodLabel")))
+            .withColumn("_wrong_count", has_wrong_field_count(F.col("fields"))))
+    wrong, period = F.col("_wrong_count"), F.col("_label_period")
+    blank_code = F.col("fields.OrgCode").isNull()
     outcome = (F.when(F.col("line_no") == 1, F.lit(HEADER))
                .when(F.col("text") == "", F.lit(BLANK))
-               .when(label.eqNullSafe("TOTAL"), F.lit(TOTAL))
-               .when(reason.isNotNull(), F.lit(REJECTED))
+               .when(F.col("fields.PeriodLabel").eqNullSafe("TOTAL"), F.lit(TOTAL))
+               .when(wrong | period.isNull() | blank_code, F.lit(REJECTED))
                .otherwise(F.lit(ACCEPTED)))
-    return (df.withColumn("Period", F.when(~wrong_count, period))
-              .withColumn("outcome", outcome)
-              .withColumn("reason", F.when(outcome == REJECTED, reason)))
+    reason = (F.when(wrong, F.lit(REASON_FIELD_COUNT))
+              .when(period.isNull(), F.lit(REASON_BAD_PERIOD))
+              .otherwise(F.lit(REASON_BLANK_CODE)))
+    return (df.withColumn("outcome", outcome)
+              .withColumn("Period", F.when(~wrong, period))
+              .withColumn("reason", F.when(F.col("outcome") == REJECTED, reason))
+              .drop("_label_period", "_wrong_count"))
 
 
-def typed_fields(classified: DataFrame) -> DataFrame:
+def typed_fields(classified: DataFrame, *extra) -> DataFrame:
     """Project the parsed columns of classified lines (fields 2-4 exact, counts typed)."""
     return classified.select(
         "file_name", "line_no", "received_at", "Period",
@@ -60,6 +70,7 @@ def typed_fields(classified: DataFrame) -> DataFrame:
         F.col("fields.ParentOrg").alias("ParentOrg"),
         F.col("fields.OrgName").alias("OrgName"),
         *[to_count(F.col(f"fields.{m}")).alias(m) for m in MEASURES],
+        *extra,
     )
 
 

@@ -158,8 +158,8 @@ def new_organisation_codes(lines: DataFrame, orgs: DataFrame) -> DataFrame:
     acc = accepted_lines(lines).select(ENTITY, *ARRIVAL_ORDER)
     unknown = acc.join(orgs.select(ENTITY), ENTITY, "left_anti")
     first = first_seen(unknown, [ENTITY], ["file_name", "line_no", "received_at"])
-    counts = (distinct_lines(unknown).groupBy(ENTITY)
-              .agg(F.count(F.lit(1)).alias("lines")))
+    counts = (unknown.select(ENTITY, "file_name", "line_no").distinct()
+              .groupBy(ENTITY).agg(F.count(F.lit(1)).alias("lines")))
     return (first.join(counts, ENTITY)
             .select(ENTITY, F.col("file_name").alias("first_file"),
                     F.col("line_no").alias("first_line"),
@@ -170,7 +170,7 @@ def pending_fact_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Per month, accepted keys not yet in the fact table and the lines carrying them."""
     acc = accepted_lines(lines).select(*_KEY, "file_name", "line_no")
     pending = acc.join(facts.select(*_KEY), _KEY, "left_anti")
-    return (distinct_lines(pending).groupBy(PERIOD)
+    return (pending.distinct().groupBy(PERIOD)
             .agg(F.count_distinct(ENTITY).alias("new_keys"),
                  F.count(F.lit(1)).alias("lines")))
 

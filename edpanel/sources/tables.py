@@ -28,11 +28,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits.
+
+    Parsing lines is CPU-bound.  A scan of large inputs already has many
+    splits and is left alone; a scan of a few unsplittable row groups would
+    otherwise parse on a handful of cores.  The round-robin repartition is
+    deterministic, so a lost task recomputes the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def release_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw release lines: file_name, line_no, received_at, raw_text."""
-    return read_table(spark, folder, RELEASE_LINES).select(
+    return spread(read_table(spark, folder, RELEASE_LINES).select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"),
-        "received_at", "raw_text")
+        "received_at", "raw_text"))
 
 
 def org_register(spark: SparkSession, folder: str) -> DataFrame:
