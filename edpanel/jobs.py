@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edpanel.plans import fetching, lookups
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
 from edpanel.plans import refresh, trends
 from edpanel.session import new_work_dir
-from edpanel.sources import code_list
+from edpanel.sources import calendar, code_list
 from edpanel.sources import tables as src
 from edpanel.sources.store import PanelStore
 
 DEFAULT_CODE = "R00"
+CALENDAR_START = "2020-08"
+CALENDAR_AS_OF = "2027-01-10"
 
 
 def top_emergency_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,3 +257,27 @@ def export_code_list(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'code-list')}/code_list"
     code_list.export_code_list(src.org_register(spark, folder), path)
     return code_list.read_code_list(spark, path)
+
+
+def validate_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.validate_codes(src.code_lookups(spark, folder), src.org_register(spark, folder))
+
+
+def invalid_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.invalid_lookup_codes(src.code_lookups(spark, folder),
+                                        src.org_register(spark, folder))
+
+
+def most_requested_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.most_requested_codes(src.code_lookups(spark, folder),
+                                        src.org_register(spark, folder))
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return fetching.fetch_outcomes(src.fetch_log(spark, folder))
+
+
+def unfetched_months(spark: SparkSession, folder: str, start: str = CALENDAR_START,
+                     as_of: str = CALENDAR_AS_OF) -> DataFrame:
+    months = calendar.month_calendar(spark, start, as_of)
+    return fetching.unfetched_months(months, src.monthly_facts(spark, folder))
