@@ -40,17 +40,19 @@ from edpanel.sources.store import PanelStore
 _KEY = [PERIOD, ENTITY]
 
 
-def stage_lines(lines: DataFrame, path: str, by_file: bool = False) -> DataFrame:
+def stage_lines(lines: DataFrame, path: str, by_file: bool = False,
+                mode: str = "errorifexists") -> DataFrame:
     """Validate lines once and write accepted and rejected ones to ``path``.
 
     With ``by_file`` the staging table is laid out by file_name, so a step
-    that handles one release file reads only that file's rows.
+    that handles one release file reads only that file's rows.  A replayed
+    stream batch passes ``mode="overwrite"`` to restage its own folder.
     """
     classified = classify_lines(lines).where(F.col("outcome").isin(ACCEPTED, REJECTED))
     staged = typed_fields(
         classified, "reason",
         F.when(F.col("outcome") == REJECTED, F.col("raw_text")).alias("raw_text"))
-    writer = staged.write.mode("errorifexists")
+    writer = staged.write.mode(mode)
     if by_file:
         writer = writer.partitionBy("file_name")
     writer.parquet(path)
