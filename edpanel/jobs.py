@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpanel.plans import fetching, lookups
+from edpanel.plans import fetching, lookups, models
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
 from edpanel.plans import refresh, trends
@@ -281,3 +281,15 @@ def unfetched_months(spark: SparkSession, folder: str, start: str = CALENDAR_STA
                      as_of: str = CALENDAR_AS_OF) -> DataFrame:
     months = calendar.month_calendar(spark, start, as_of)
     return fetching.unfetched_months(months, src.monthly_facts(spark, folder))
+
+
+def forecast_emergency_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_emergency_next_month(src.monthly_facts(spark, folder))
+
+
+def detect_anomalous_months(spark: SparkSession, folder: str) -> DataFrame:
+    return models.detect_anomalous_months(src.monthly_facts(spark, folder))
+
+
+def cluster_trend_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cluster_trend_shapes(src.monthly_facts(spark, folder))
