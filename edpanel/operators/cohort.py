@@ -7,7 +7,7 @@ literal, so no cross join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpanel.schema import ENTITY, LONG_WAIT, PERIOD
@@ -42,6 +42,32 @@ def always_positive_cohort(facts: DataFrame, measure: str = LONG_WAIT,
                            count_name="positive_periods")
 
 
+def scored_complete_cohort(facts: DataFrame, score: Column, entity: str = ENTITY,
+                           period: str = PERIOD) -> DataFrame:
+    """Complete-cohort members with ``score``, an aggregate over their rows.
+
+    Cohort membership and score come from one aggregate per entity, so the
+    facts are read and shuffled once.
+    """
+    per_entity = (facts.groupBy(entity)
+                  .agg(F.count_distinct(F.col(period)).alias("_periods"), score.alias("score")))
+    return (per_entity.where(F.col("_periods") == period_count(facts, period))
+            .select(entity, "score"))
+
+
+def scored_positive_cohort(facts: DataFrame, score: Column, measure: str = LONG_WAIT,
+                           entity: str = ENTITY, period: str = PERIOD) -> DataFrame:
+    """Always-positive cohort members with ``score``, an aggregate over all their rows
+    (zero and null months included), computed in one aggregate per entity."""
+    positive_period = F.when(F.col(measure) > 0, F.col(period))
+    per_entity = (facts.groupBy(entity)
+                  .agg(F.count_distinct(positive_period).alias("_positive"),
+                       score.alias("score")))
+    months = positive_rows(facts, measure).agg(F.count_distinct(F.col(period))).scalar()
+    return (per_entity.where((F.col("_positive") == months) & (F.col("_positive") > 0))
+            .select(entity, "score"))
+
+
 def period_ordinals(facts: DataFrame, period: str = PERIOD) -> DataFrame:
     """Distinct periods with their 1-based position in ascending order.
 

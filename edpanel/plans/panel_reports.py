@@ -19,6 +19,8 @@ from edpanel.operators.cohort import (
     cohort_history,
     period_count,
     period_ordinals,
+    scored_complete_cohort,
+    scored_positive_cohort,
 )
 from edpanel.operators.series import (
     collect_series_arrays,
@@ -148,15 +150,11 @@ def emergency_share_of_parent(facts: DataFrame, orgs: DataFrame) -> DataFrame:
 
 
 def _emergency_scores(facts: DataFrame) -> DataFrame:
-    cohort = complete_cohort(facts).select(ENTITY)
-    return (facts.join(cohort, ENTITY, "left_semi")
-            .groupBy(ENTITY).agg(F.sum(emergency_total()).alias("score")))
+    return scored_complete_cohort(facts, F.sum(emergency_total()))
 
 
 def _long_wait_scores(facts: DataFrame) -> DataFrame:
-    cohort = always_positive_cohort(facts).select(ENTITY)
-    return (facts.join(cohort, ENTITY, "left_semi")
-            .groupBy(ENTITY).agg(F.max(LONG_WAIT).alias("score")))
+    return scored_positive_cohort(facts, F.max(LONG_WAIT))
 
 
 def _top_by_parent(scores: DataFrame, orgs: DataFrame, n: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edpanel.functions.measures import emergency_total
-from edpanel.operators.cohort import always_positive_cohort, complete_cohort
+from edpanel.operators.cohort import scored_complete_cohort, scored_positive_cohort
 from edpanel.operators.series import series_by_entity
 from edpanel.operators.topk import top_n
 from edpanel.schema import ENTITY, LONG_WAIT, PERIOD
@@ -27,13 +27,10 @@ def emergency_series(facts: DataFrame) -> DataFrame:
 
 def top_emergency_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataFrame:
     """Monthly emergency totals of the n complete reporters with the highest all-time total."""
-    series = emergency_series(facts)
-    cohort = complete_cohort(facts).select(ENTITY)
-    scores = (series.join(cohort, ENTITY, "left_semi")
-              .groupBy(ENTITY).agg(F.sum("EmergencySum").alias("score"))
+    scores = (scored_complete_cohort(facts, F.sum(emergency_total()))
               .join(orgs.select(ENTITY, "OrgName"), ENTITY))
     top = top_n(scores, n, "score")
-    return (series.join(F.broadcast(top), ENTITY)
+    return (emergency_series(facts).join(F.broadcast(top), ENTITY)
             .select(F.col("rank").cast("int"), ENTITY, "OrgName",
                     F.col("score").cast("bigint"), PERIOD,
                     F.col("EmergencySum").cast("bigint")))
@@ -41,9 +38,7 @@ def top_emergency_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataF
 
 def top_long_wait_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataFrame:
     """Monthly long waits of the n always-positive organisations with the highest peak month."""
-    cohort = always_positive_cohort(facts).select(ENTITY)
-    members = facts.join(cohort, ENTITY, "left_semi")
-    scores = (members.groupBy(ENTITY).agg(F.max(LONG_WAIT).alias("score"))
+    scores = (scored_positive_cohort(facts, F.max(LONG_WAIT))
               .join(orgs.select(ENTITY, "OrgName"), ENTITY))
     top = top_n(scores, n, "score")
     return (facts.select(ENTITY, PERIOD, LONG_WAIT).join(F.broadcast(top), ENTITY)
