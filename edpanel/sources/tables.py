@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise parse on a handful of cores.  The round-robin repartition is
     deterministic, so a lost task recomputes the same rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def release_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Helpers shared by the tests: data folders, DuckDB reference runs and
-order-insensitive comparison of results."""
+"""Helpers shared by the tests: data folders, DuckDB runs of the expected SQL
+and order-insensitive comparison of results."""
 
 from __future__ import annotations
 
