@@ -40,6 +40,15 @@ from edpanel.sources.store import PanelStore
 _KEY = [PERIOD, ENTITY]
 
 
+def validated_lines(lines: DataFrame) -> DataFrame:
+    """Accepted and rejected lines with their typed fields, ``reason`` and
+    (for rejects only) ``raw_text``; skipped lines are dropped."""
+    classified = classify_lines(lines).where(F.col("outcome").isin(ACCEPTED, REJECTED))
+    return typed_fields(
+        classified, "reason",
+        F.when(F.col("outcome") == REJECTED, F.col("raw_text")).alias("raw_text"))
+
+
 def stage_lines(lines: DataFrame, path: str, by_file: bool = False,
                 mode: str = "errorifexists") -> DataFrame:
     """Validate lines once and write accepted and rejected ones to ``path``.
@@ -48,11 +57,7 @@ def stage_lines(lines: DataFrame, path: str, by_file: bool = False,
     that handles one release file reads only that file's rows.  A replayed
     stream batch passes ``mode="overwrite"`` to restage its own folder.
     """
-    classified = classify_lines(lines).where(F.col("outcome").isin(ACCEPTED, REJECTED))
-    staged = typed_fields(
-        classified, "reason",
-        F.when(F.col("outcome") == REJECTED, F.col("raw_text")).alias("raw_text"))
-    writer = staged.write.mode(mode)
+    writer = validated_lines(lines).write.mode(mode)
     if by_file:
         writer = writer.partitionBy("file_name")
     writer.parquet(path)
