@@ -94,17 +94,19 @@ def new_facts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_staged(staged: DataFrame, store: PanelStore, period_from: str | None = None,
-                 period_to: str | None = None) -> None:
+                 period_to: str | None = None, months: list[str] | None = None) -> None:
     """Append what a staged batch adds: rejects, then organisations, then facts.
 
     Each append anti-joins against the table as listed when the step starts,
     so the step reads a fixed snapshot and a repeated step adds nothing.
+    ``months`` (the accepted months of the batch) is looked up when not given.
     """
     spark = staged.sparkSession
     store.append_rejects(new_rejects(staged, store.rejects(spark)))
     accepted = staged.where(F.col("reason").isNull() & _in_range(period_from, period_to))
     store.append_organisations(new_organisations(accepted, store.organisations(spark)))
-    months = [r[0] for r in accepted.select(PERIOD).distinct().collect()]
+    if months is None:
+        months = [r[0] for r in accepted.select(PERIOD).distinct().collect()]
     stored_facts = store.facts(spark).where(F.col(PERIOD).isin(months))
     store.append_facts(new_facts(accepted, stored_facts))
 
@@ -150,8 +152,13 @@ def refresh_file_by_file(lines: DataFrame, store: PanelStore,
     work = work_dir or new_work_dir(spark, "file-by-file")
     staged = stage_lines(lines, f"{work}/staged", by_file=True)
     order = release_files_in_arrival_order(lines)
+    # One row per release file with the months its accepted lines carry.
+    months = {r.file_name: list(r.months) for r in
+              staged.where(F.col("reason").isNull()).groupBy("file_name")
+              .agg(F.collect_set(PERIOD).alias("months")).collect()}
     for name in order:
-        merge_staged(staged.where(F.col("file_name") == F.lit(name)), store)
+        merge_staged(staged.where(F.col("file_name") == F.lit(name)), store,
+                     months=months.get(name, []))
     export_code_list(store.organisations(spark), store.code_list_path)
     return order
 
