@@ -293,3 +293,7 @@ def detect_anomalous_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_trend_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return models.cluster_trend_shapes(src.monthly_facts(spark, folder))
+
+
+def emergency_by_org_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.emergency_by_org_type(src.monthly_facts(spark, folder))

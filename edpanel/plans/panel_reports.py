@@ -8,7 +8,7 @@ parent holding a large share of the rows is never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edpanel.functions.measures import attendances, emergency_total, over_four_hours
@@ -122,6 +122,31 @@ def organisations_per_parent(orgs: DataFrame) -> DataFrame:
     return orgs.groupBy("ParentOrg").agg(F.count_distinct(ENTITY).alias("organisations"))
 
 
+# Organisation types by the first character of the code.
+ORG_TYPES = {"R": "acute trust", "N": "specialist unit", "Y": "urgent care", "8": "independent"}
+
+
+def org_type(code: Column) -> Column:
+    """The organisation type a code's first character stands for, else ``other``."""
+    first = F.substring(code, 1, 1)
+    case = None
+    for prefix, name in ORG_TYPES.items():
+        case = (F.when(first == prefix, F.lit(name)) if case is None
+                else case.when(first == prefix, F.lit(name)))
+    return case.otherwise(F.lit("other"))
+
+
+def emergency_by_org_type(facts: DataFrame) -> DataFrame:
+    """Per month and organisation type: organisations reporting, attendances,
+    emergency admissions and 12-hour waits (nulls counted as 0)."""
+    return (facts.withColumn("org_type", org_type(F.col(ENTITY)))
+            .groupBy(PERIOD, "org_type")
+            .agg(F.count_distinct(ENTITY).alias("organisations"),
+                 F.sum(attendances()).alias("attendances"),
+                 F.sum(emergency_total()).alias("EmergencySum"),
+                 F.sum(F.coalesce(F.col(LONG_WAIT), F.lit(0))).alias("Twelveplus")))
+
+
 def _facts_with_parent(facts: DataFrame, orgs: DataFrame) -> DataFrame:
     return facts.join(orgs.select(ENTITY, "ParentOrg"), ENTITY)
 
@@ -540,3 +565,15 @@ SELECT 'negative_measures', CAST(coalesce(sum(""" + " + ".join(
     f"coalesce(CAST({m} < 0 AS INTEGER), 0)" for m in MEASURES) + """), 0) AS BIGINT)
 FROM monthly_facts
 """
+
+EMERGENCY_BY_ORG_TYPE_SQL = f"""
+SELECT Period,
+       CASE left(OrgCode, 1) WHEN 'R' THEN 'acute trust' WHEN 'N' THEN 'specialist unit'
+            WHEN 'Y' THEN 'urgent care' WHEN '8' THEN 'independent' ELSE 'other' END AS org_type,
+       count(DISTINCT OrgCode) AS organisations,
+       CAST(sum(coalesce(AttType1, 0) + coalesce(AttType2, 0) + coalesce(AttOther, 0)) AS BIGINT)
+         AS attendances,
+       CAST(sum({_EMERGENCY_SUM}) AS BIGINT) AS EmergencySum,
+       CAST(sum(coalesce(Twelveplus, 0)) AS BIGINT) AS Twelveplus
+FROM monthly_facts GROUP BY ALL
+"""

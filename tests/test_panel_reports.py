@@ -37,6 +37,7 @@ CASES = [
     ("approx_top_long_wait_orgs", reports.APPROX_TOP_LONG_WAIT_ORGS_SQL),
     ("shared_organisation_names", reports.SHARED_ORGANISATION_NAMES_SQL),
     ("store_integrity_check", reports.STORE_INTEGRITY_CHECK_SQL),
+    ("emergency_by_org_type", reports.EMERGENCY_BY_ORG_TYPE_SQL),
 ]
 
 
