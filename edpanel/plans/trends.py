@@ -5,7 +5,8 @@ Top-five reports apply the cohort before ranking, score with partial
 aggregates, keep the best n with a take-ordered step and then fetch the
 series of those n organisations with a broadcast join whose size is bounded
 by n.  Ties rank by ascending OrgCode, and organisations are always found by
-code, never by name.
+code, never by name.  Results come ordered by rank and month (or by month
+for one organisation); they hold at most n series, so the sort is small.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def top_emergency_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataF
     return (emergency_series(facts).join(F.broadcast(top), ENTITY)
             .select(F.col("rank").cast("int"), ENTITY, "OrgName",
                     F.col("score").cast("bigint"), PERIOD,
-                    F.col("EmergencySum").cast("bigint")))
+                    F.col("EmergencySum").cast("bigint"))
+            .orderBy("rank", PERIOD))
 
 
 def top_long_wait_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataFrame:
@@ -44,19 +46,21 @@ def top_long_wait_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataF
     return (facts.select(ENTITY, PERIOD, LONG_WAIT).join(F.broadcast(top), ENTITY)
             .select(F.col("rank").cast("int"), ENTITY, "OrgName",
                     F.col("score").cast("bigint"), PERIOD,
-                    F.col(LONG_WAIT).cast("bigint")))
+                    F.col(LONG_WAIT).cast("bigint"))
+            .orderBy("rank", PERIOD))
 
 
 def org_long_wait_trend(facts: DataFrame, code: str) -> DataFrame:
     """One organisation's Twelveplus by month, nulls kept; the code matches exactly."""
     return (facts.where(F.col(ENTITY) == F.lit(code))
-            .select(PERIOD, LONG_WAIT))
+            .select(PERIOD, LONG_WAIT).orderBy(PERIOD))
 
 
 def org_emergency_trend(facts: DataFrame, code: str) -> DataFrame:
     """One organisation's emergency total by month; months without a row are absent."""
     return (facts.where(F.col(ENTITY) == F.lit(code))
-            .groupBy(PERIOD).agg(F.sum(emergency_total()).alias("EmergencySum")))
+            .groupBy(PERIOD).agg(F.sum(emergency_total()).alias("EmergencySum"))
+            .orderBy(PERIOD))
 
 
 TOP_EMERGENCY_TRENDS_SQL = """

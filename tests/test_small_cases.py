@@ -157,3 +157,27 @@ def test_single_organisation_series(spark):
     empty = facts.where(F.lit(False))
     assert trends.top_emergency_trends(empty, _panel(spark)[1]).count() == 0
     assert trends.top_long_wait_trends(empty, _panel(spark)[1]).count() == 0
+
+
+def test_release_files_read_from_a_folder(spark, tmp_path):
+    from edpanel.sources.fetch import read_release_files
+
+    (tmp_path / "Monthly-AE-August-2020.csv").write_bytes(
+        ("\n".join(AUGUST) + "\n").encode("utf-8"))
+    (tmp_path / "Monthly-AE-September-2020.csv").write_bytes(
+        ("\n".join(SEPTEMBER) + "\n").encode("utf-8"))
+    (tmp_path / "notes.txt").write_text("not a release\n")
+    lines = read_release_files(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, r.raw_text) for r in lines.collect())
+    want = sorted([("Monthly-AE-August-2020.csv", i + 1, t) for i, t in enumerate(AUGUST)]
+                  + [("Monthly-AE-September-2020.csv", i + 1, t) for i, t in enumerate(SEPTEMBER)])
+    assert got == want
+    assert parse_releases(lines).count() == 6
+
+
+def test_trend_series_come_in_order(spark):
+    facts, orgs = _panel(spark)
+    q3 = [(r.rank, r.Period) for r in trends.top_emergency_trends(facts, orgs).collect()]
+    assert q3 == sorted(q3)
+    c03 = [r.Period for r in trends.org_long_wait_trend(facts, "C03").collect()]
+    assert c03 == sorted(c03)
