@@ -42,3 +42,13 @@ def test_single_organisation_filter_reaches_the_scan(spark):
 def test_top_k_takes_ordered(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("name", ["monthly_long_wait_leaders", "top_emergency_by_parent",
+                                  "top_long_wait_by_parent"])
+def test_per_group_top_k_limits_before_the_shuffle(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    tree = plan.split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    assert "WindowGroupLimit" in tree[exchange:], name
+    assert "WindowGroupLimit" in tree[:exchange], name
