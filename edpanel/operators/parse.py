@@ -37,15 +37,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text``, the split ``fields``, ``Period``, ``outcome`` and ``reason``."""
-    text = strip_one_cr("raw_text")
     # The split runs inside a one-element explode: filters on the outcome are
     # then evaluated above it, and the CSV parser runs once per line instead
-    # of being copied into every expression that reads a field.
-    df = (lines
-          .withColumn("text", text)
-          .select("*", F.explode(F.array(split_line(F.col("text")))).alias("fields")))
-    df = (df.withColumn("_label_period", normalise_period(F.col("fields.PeriodLabel")))
-            .withColumn("_wrong_count", has_wrong_field_count(F.col("fields"))))
+    # of being copied into every expression that reads a field.  The plan is
+    # built in three projections, so building it stays cheap per batch.
+    split = lines.select(
+        "*", strip_one_cr("raw_text").alias("text"),
+        F.explode(F.array(split_line(strip_one_cr("raw_text")))).alias("fields"))
+    checked = split.select(
+        "*", normalise_period(F.col("fields.PeriodLabel")).alias("_label_period"),
+        has_wrong_field_count(F.col("fields")).alias("_wrong_count"))
     wrong, period = F.col("_wrong_count"), F.col("_label_period")
     blank_code = F.col("fields.OrgCode").isNull()
     outcome = (F.when(F.col("line_no") == 1, F.lit(HEADER))
@@ -56,10 +57,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(wrong, F.lit(REASON_FIELD_COUNT))
               .when(period.isNull(), F.lit(REASON_BAD_PERIOD))
               .otherwise(F.lit(REASON_BLANK_CODE)))
-    return (df.withColumn("outcome", outcome)
-              .withColumn("Period", F.when(~wrong, period))
-              .withColumn("reason", F.when(F.col("outcome") == REJECTED, reason))
-              .drop("_label_period", "_wrong_count"))
+    return checked.select(
+        *[c for c in split.columns],
+        F.when(~wrong, period).alias("Period"),
+        outcome.alias("outcome"),
+        F.when(outcome == REJECTED, reason).alias("reason"))
 
 
 def typed_fields(classified: DataFrame, *extra) -> DataFrame:
