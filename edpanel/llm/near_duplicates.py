@@ -1,12 +1,12 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles through parity sketches.
 
-A document's set is its distinct 5-word shingles.  Shingles are dealt by hash
-into segments, and each segment keeps the XOR of its shingles' hashes.  Every
-shingle that only one of two documents has changes at most one segment, so the
-number of segments that differ is a lower bound of the sets' difference.
-Two sets that are similar enough differ by so little that they must agree in
-some segment that isn't empty; documents are joined on segments, and every
-candidate is then measured on its text.
+A document's set is its distinct 5-word shingles.  Each shingle flips one bit
+of a sketch, so the Hamming distance of two sketches is a lower bound of the
+sets' symmetric difference.  To find partners, shingles are also dealt by hash into
+segments, each of which keeps the XOR of its shingles' hashes.  Two sets that
+are similar enough differ by so little that they must agree in some segment
+that isn't empty; documents are joined on segments, and every candidate is then
+measured on its text.
 
 The number of segments follows the set's size: sizes fall into bands, and a
 document also enters the band below if a smaller partner may lie there.  Of a
@@ -34,7 +34,14 @@ SEGMENT_SHINGLES = 3.4
 #: The first band ends here, later ones at each doubling.
 FIRST_BAND = 32
 
-PRINT = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,segments:array<bigint>>"
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 16
+
+PRINT = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,segments:array<bigint>,sketch:array<bigint>>"
+#: No two sets x and y with a larger distance are similar enough: |x - y| + |y - x| is at most
+#: (100 - PERCENT) / PERCENT of the smaller set.
+SKETCHES_ARE_NEAR = f"""{PERCENT} * ({" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_WORDS))})
+    <= {100 - PERCENT} * least(x.n, y.n)"""
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -65,15 +72,23 @@ def parity_segments(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """One bit for each hash value of a shingle: whether an odd number of shingles has it."""
+    bits = np.bincount((mix(found ^ np.uint64(0x5A5A5A5A5A5A5A5A)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
+                       minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
 def _print(texts: pa.Array) -> pa.Array:
     found = []
     for text in texts.cast(pa.binary()).to_pylist():
         own = shingles(text)
         signed = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)]).view(np.int64)
-        found.append((len(own), *signed.tolist(), parity_segments(own).view(np.int64) if len(own) else np.zeros(0, np.int64)))
-    columns = list(zip(*found)) or [(), (), (), ()]
-    return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.list_(pa.int64()))],
-                                      ["n_shingles", "set_a", "set_b", "segments"])
+        found.append((len(own), *signed.tolist(), parity_segments(own).view(np.int64) if len(own) else np.zeros(0, np.int64),
+                      parity_sketch(own)))
+    columns = list(zip(*found)) or [()] * 5
+    return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:])],
+                                      ["n_shingles", "set_a", "set_b", "segments", "sketch"])
 
 
 def _are_similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -109,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     whole = prints.where("id is not null and n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
     chosen = whole.groupBy(*same).agg(F.min("id").alias("least"))
-    copies = (whole.drop("segments").join(chosen, same).where("id <> least")
+    copies = (whole.drop("segments", "sketch").join(chosen, same).where("id <> least")
               .select(F.col("id").alias("a"), F.col("least").alias("b")))
 
     held = (whole.join(chosen, same).where("id = least")
@@ -127,10 +142,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     placed = (members.where("members > 2").join(groups, "id", "left")
               .select("segment", "id", "n", "least", F.coalesce("component", "id").alias("component")))
     split = placed.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = written(placed.join(split.select("segment"), "segment").where("id <> least"), "open-segments")
+    sketches = whole.select("id", F.col("n_shingles").alias("n"), "sketch").distinct()
+    open_rows = written(placed.join(split.select("segment"), "segment").where("id <> least")
+                        .join(sketches, ["id", "n"]), "open-segments")
     one, other = open_rows.alias("x"), open_rows.alias("y")
     second = (one.join(other, F.expr(f"""x.segment = y.segment and x.id < y.id and x.component <> y.component
-                       and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"""))
+                       and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)
+                       and {SKETCHES_ARE_NEAR}"""))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
     groups = connected_components(links.unionAll(_verified(second, texts)))
