@@ -35,6 +35,10 @@ CSV_OPTIONS = {
 }
 
 
+#: The CSV parser stops with an error beyond 20,480 fields, so lines with more commas don't reach it.
+MOST_COMMAS = 20_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -49,9 +53,12 @@ def split_line(line: Column | str) -> Column:
     """A struct of the 22 positional string fields plus a wrong-count flag field.
 
     ``result[CORRUPT_FIELD]`` is non-null exactly when the line does not have
-    22 fields.
+    22 fields.  A line with more than MOST_COMMAS commas is flagged unread.
     """
-    return F.from_csv(_col(line), SPLIT_SCHEMA.simpleString(), CSV_OPTIONS)
+    text = _col(line)
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    readable = F.when(commas > MOST_COMMAS, F.lit(",")).otherwise(text)
+    return F.from_csv(readable, SPLIT_SCHEMA.simpleString(), CSV_OPTIONS)
 
 
 def has_wrong_field_count(fields: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpanel.plans import fetching, lookups, models
+from edpanel.plans import download, fetching, lookups, models
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
 from edpanel.plans import refresh, trends
@@ -156,7 +156,11 @@ def parse_releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.refresh_rejects(src.release_lines(spark, folder))
+    """Quarantine the malformed lines and return the quarantine table."""
+    store = PanelStore(new_work_dir(spark, "rejects"))
+    store.create(spark)
+    store.append_rejects(audits.refresh_rejects(src.release_lines(spark, folder)))
+    return store.rejects(spark)
 
 
 def normalise_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,3 +301,28 @@ def cluster_trend_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def emergency_by_org_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.emergency_by_org_type(src.monthly_facts(spark, folder))
+
+
+#: Where releases are published, and the day up to which the downloads below ask for them.
+PUBLISHER = "https://stats.example.org/uploads"
+DOWNLOADED_AS_OF = "2027-01-10"
+
+
+def _recorded_tries(spark: SparkSession, folder: str) -> DataFrame:
+    months = calendar.month_calendar(spark, calendar.FIRST_DATA_MONTH, DOWNLOADED_AS_OF)
+    return download.tries_from_responses(calendar.release_manifest(months, PUBLISHER),
+                                         src.read_table(spark, folder, "release_responses"))
+
+
+def download_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every try of a download run, as new rows of the attempt log."""
+    return download.attempt_log(_recorded_tries(spark, folder), src.read_table(spark, folder, src.FETCH_LOG))
+
+
+def download_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after downloading every month's release into the stored tables."""
+    work = new_work_dir(spark, "download")
+    store = PanelStore(f"{work}/store").seed(src.org_register(spark, folder), src.monthly_facts(spark, folder))
+    _recorded_tries(spark, folder).write.parquet(f"{work}/tries")
+    download.load_downloads(spark.read.parquet(f"{work}/tries"), store, f"{work}/refresh")
+    return store.facts(spark)

@@ -65,13 +65,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_fields(classified: DataFrame, *extra) -> DataFrame:
-    """Project the parsed columns of classified lines (fields 2-4 exact, counts typed)."""
-    return classified.select(
+    """Project the parsed columns of classified lines (fields 2-4 exact, counts typed).
+
+    The counts are typed in one pass over an array: written out per field, the
+    generated method grows too large for the JVM to compile.
+    """
+    counts = F.transform(F.array(*[F.col(f"fields.{m}") for m in MEASURES]), to_count)
+    return classified.select("*", counts.alias("_counts")).select(
         "file_name", "line_no", "received_at", "Period",
         F.col("fields.OrgCode").alias("OrgCode"),
         F.col("fields.ParentOrg").alias("ParentOrg"),
         F.col("fields.OrgName").alias("OrgName"),
-        *[to_count(F.col(f"fields.{m}")).alias(m) for m in MEASURES],
+        *[F.col("_counts")[i].alias(m) for i, m in enumerate(MEASURES)],
         *extra,
     )
 

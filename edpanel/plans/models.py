@@ -27,43 +27,41 @@ def _emergency_rows(facts: DataFrame) -> DataFrame:
     return facts.groupBy(ENTITY, PERIOD).agg(F.sum(emergency_total()).alias("EmergencySum"))
 
 
-def forecast_emergency_next_month(facts: DataFrame, history: int = 12,
-                                  min_points: int = 3) -> DataFrame:
+def forecast_emergency_next_month(facts: DataFrame, fade: float = 0.9,
+                                  ridge: float = 1.0) -> DataFrame:
     """Forecast each organisation's emergency total for the month after its last report.
 
-    The forecast extends a least-squares line fitted to the organisation's
-    reports in the ``history`` months up to its last one; with fewer than
-    ``min_points`` reports it is their mean.  Forecasts are not negative.
+    The forecast extends a line fitted to all of the organisation's reports by
+    least squares.  A report's weight shrinks by ``fade`` with every month of
+    its age, and ``ridge`` keeps the slope near 0 until enough months support
+    one, so a single report forecasts itself.  Forecasts are not negative.
     """
     rows = _emergency_rows(facts).withColumn("m", month_index(F.col(PERIOD)))
     last = rows.groupBy(ENTITY).agg(F.max("m").alias("last_m"), F.max(PERIOD).alias("last_period"))
-    recent = (rows.join(last, ENTITY)
-              .where(F.col("m") > F.col("last_m") - history))
-    x, y = F.col("m").cast("double"), F.col("EmergencySum").cast("double")
-    fit = (recent.groupBy(ENTITY, "last_m", "last_period")
-           .agg(F.count(F.lit(1)).alias("points"), F.avg(y).alias("mean"),
-                F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept")))
-    trend = F.col("intercept") + F.col("slope") * (F.col("last_m") + 1).cast("double")
-    use_trend = (F.col("points") >= min_points) & F.col("slope").isNotNull()
-    value = F.when(use_trend, trend).otherwise(F.col("mean"))
-    return fit.select(
-        ENTITY, "last_period",
-        add_months_to_period(F.col("last_period"), 1).alias("forecast_period"),
-        F.greatest(value, F.lit(0.0)).alias("forecast"),
-        F.when(use_trend, F.lit("trend")).otherwise(F.lit("mean")).alias("method"),
-        F.col("points").cast("bigint").alias("points"),
-        F.col("slope").alias("slope_per_month"))
-
-
-def detect_anomalous_months(facts: DataFrame, threshold: float = 3.5,
-                            min_points: int = 6) -> DataFrame:
+    x = (F.col("m") - F.col("last_m")).cast("double")
+    y = F.col("EmergencySum").cast("double")
+    weight = F.pow(F.lit(fade), -x)
+    sums = (rows.join(last, ENTITY).groupBy(ENTITY, "last_period")
+            .agg(F.count(F.lit(1)).alias("points"), F.sum(weight).alias("w"),
+                 F.sum(weight * x).alias("wx"), F.sum(weight * y).alias("wy"),
+                 F.sum(weight * x * x).alias("wxx"), F.sum(weight * x * y).alias("wxy")))
+    mean_x, mean_y = F.col("wx") / F.col("w"), F.col("wy") / F.col("w")
+    slope = (F.col("wxy") - F.col("wx") * mean_y) / (F.col("wxx") - F.col("wx") * mean_x + ridge)
+    return (sums.withColumn("slope_per_month", slope)
+            .select(ENTITY, "last_period",
+                    add_months_to_period(F.col("last_period"), 1).alias("forecast_period"),
+                    F.greatest(mean_y + F.col("slope_per_month") * (1 - mean_x), F.lit(0.0)).alias("forecast"),
+                    F.col("points").cast("bigint").alias("points"), "slope_per_month"))
+
+
+def detect_anomalous_months(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Organisation-months whose long waits or emergency total depart sharply
     from that organisation's usual level.
 
-    The score is the robust z-score |value - median| / (1.4826 * MAD) over
-    the organisation's own months; a month is flagged above ``threshold``.
-    Organisations with fewer than ``min_points`` values, or whose values
-    barely vary (MAD of 0), are not scored.
+    The score is |value - median| over a scale that joins the usual spread of
+    the organisation's own months (1.4826 * MAD) with the spread that a count
+    of the median's size has by chance.  The scale is never 0, so a jump in an
+    otherwise constant series is scored too; a month is flagged above ``threshold``.
     """
     rows = (facts.select(ENTITY, PERIOD, F.col(LONG_WAIT).cast("double").alias(LONG_WAIT),
                          emergency_total().cast("double").alias("EmergencySum")))
@@ -72,29 +70,25 @@ def detect_anomalous_months(facts: DataFrame, threshold: float = 3.5,
         F.struct(F.lit("EmergencySum").alias("measure"), F.col("EmergencySum").alias("value")),
     )).alias("_m")).select(ENTITY, PERIOD, "_m.measure", "_m.value").where(F.col("value").isNotNull())
     centre = (long.groupBy(ENTITY, "measure")
-              .agg(F.median("value").alias("median"), F.count(F.lit(1)).alias("points"))
-              .where(F.col("points") >= min_points))
+              .agg(F.median("value").alias("median")))
     dev = long.join(centre, [ENTITY, "measure"]).withColumn(
         "deviation", F.abs(F.col("value") - F.col("median")))
     spread = dev.groupBy(ENTITY, "measure").agg(F.median("deviation").alias("mad"))
-    scored = (dev.join(spread, [ENTITY, "measure"])
-              .where(F.col("mad") > 0)
-              .withColumn("score", F.col("deviation") / (F.lit(MAD_TO_SD) * F.col("mad"))))
+    scale = F.sqrt(F.pow(F.lit(MAD_TO_SD) * F.col("mad"), 2) + F.greatest("median", F.lit(1.0)))
+    scored = dev.join(spread, [ENTITY, "measure"]).withColumn("score", F.col("deviation") / scale)
     return (scored.where(F.col("score") > threshold)
             .select(ENTITY, PERIOD, "measure", "value", "median", "mad", "score",
                     F.when(F.col("value") > F.col("median"), F.lit("high"))
                     .otherwise(F.lit("low")).alias("direction")))
 
 
-def cluster_trend_shapes(facts: DataFrame, k: int = 4, seed: int = 7,
-                         min_periods: int = 12) -> DataFrame:
+def cluster_trend_shapes(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group organisations whose long-wait and emergency series have similar shapes.
 
     Each series is z-normalised per organisation (so size does not matter,
     only shape), laid out over the table's months (a missing month counts as
     the organisation's own mean) and the two series are clustered together
     with k-means.  A flat series is all zeros after normalisation.
-    Organisations with fewer than ``min_periods`` months are left out.
     """
     rows = facts.groupBy(ENTITY, PERIOD).agg(F.sum(emergency_total()).alias("EmergencySum"),
                                              F.sum(LONG_WAIT).alias(LONG_WAIT))
@@ -104,10 +98,7 @@ def cluster_trend_shapes(facts: DataFrame, k: int = 4, seed: int = 7,
         v = F.coalesce(F.col(measure), F.lit(0)).cast("double")
         z[measure] = F.coalesce(F.try_divide(v - F.avg(v).over(w), F.stddev_pop(v).over(w)),
                                 F.lit(0.0))
-    shaped = (rows.withColumn("points", F.count(F.lit(1)).over(w))
-              .select(ENTITY, PERIOD, "points",
-                      z["EmergencySum"].alias("ze"), z[LONG_WAIT].alias("zl"))
-              .where(F.col("points") >= min_periods))
+    shaped = rows.select(ENTITY, PERIOD, z["EmergencySum"].alias("ze"), z[LONG_WAIT].alias("zl"))
     periods = [r[PERIOD] for r in period_ordinals(facts).orderBy("ordinal").collect()]
     wide = (shaped.groupBy(ENTITY)
             .pivot(PERIOD, periods)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edpanel.functions.measures import to_count
+from edpanel.functions.measures import is_whole_number_text, strip_whole_suffix, to_count
 from edpanel.functions.periods import file_month, month_index, normalise_period
 from edpanel.operators.first_seen import first_seen
 from edpanel.operators.parse import (
@@ -64,7 +64,7 @@ def measure_parse_audit(lines: DataFrame) -> DataFrame:
     for m in MEASURES:
         raw = F.col(f"fields.{m}")
         aggs.append(F.sum(raw.isNull().cast("bigint")).alias(f"b_{m}"))
-        aggs.append(F.sum((raw.isNotNull() & to_count(raw).isNull()).cast("bigint")).alias(f"u_{m}"))
+        aggs.append(F.sum((raw.isNotNull() & ~is_whole_number_text(strip_whole_suffix(raw))).cast("bigint")).alias(f"u_{m}"))
     per_file = acc.groupBy("file_name").agg(*aggs)
     long = _unpivot_measures(per_file, ["file_name"], {"blank": "b_", "unreadable": "u_"})
     return long.where((F.col("blank") > 0) | (F.col("unreadable") > 0))

@@ -31,7 +31,8 @@ def top_emergency_trends(facts: DataFrame, orgs: DataFrame, n: int = 5) -> DataF
     scores = (scored_complete_cohort(facts, F.sum(emergency_total()))
               .join(orgs.select(ENTITY, "OrgName"), ENTITY))
     top = top_n(scores, n, "score")
-    return (emergency_series(facts).join(F.broadcast(top), ENTITY)
+    return (facts.select(ENTITY, PERIOD, emergency_total().alias("EmergencySum"))
+            .join(F.broadcast(top), ENTITY)
             .select(F.col("rank").cast("int"), ENTITY, "OrgName",
                     F.col("score").cast("bigint"), PERIOD,
                     F.col("EmergencySum").cast("bigint"))

@@ -86,6 +86,7 @@ class PanelStore:
 def write_facts(rows: DataFrame, path: str, mode: str) -> None:
     """Write fact rows laid out by Period and sorted by OrgCode within it.
 
+    Overwriting replaces all months, whatever the session's overwrite mode.
     The rebalance hint lets adaptive execution size the write tasks from the
     actual data: small months are coalesced into few files and a month
     holding many rows is split over several tasks.
@@ -93,4 +94,4 @@ def write_facts(rows: DataFrame, path: str, mode: str) -> None:
     (rows.select(*FACT_COLUMNS)
      .hint("rebalance", "Period")
      .sortWithinPartitions("Period", "OrgCode")
-     .write.mode(mode).partitionBy("Period").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("Period").parquet(path))

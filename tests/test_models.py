@@ -27,13 +27,13 @@ def test_forecast_matches_per_organisation_least_squares(spark, folder):
     pdf = _facts_pandas(spark, folder)
     want = {}
     for code, g in pdf.groupby("OrgCode"):
-        last = g["m"].max()
-        recent = g[g["m"] > last - 12]
-        if len(recent) >= 3 and recent["m"].nunique() > 1:
-            slope, intercept = np.polyfit(recent["m"].astype(float), recent["es"].astype(float), 1)
-            value = intercept + slope * (last + 1)
-        else:
-            value = recent["es"].mean()
+        x = (g["m"] - g["m"].max()).astype(float)
+        # A ridge on the slope is one more row that asks for a slope of 0.
+        w = np.sqrt(0.9 ** -x.to_numpy())
+        centre = np.average(x, weights=w ** 2)
+        design = np.vstack([np.column_stack([w, w * (x - centre)]), [0.0, 1.0]])
+        (mean, slope), *_ = np.linalg.lstsq(design, np.append(w * g["es"].to_numpy(dtype=float), 0.0), rcond=None)
+        value = mean + slope * (1 - centre)
         want[code] = max(value, 0.0)
     got = {r.OrgCode: r.forecast for r in jobs.forecast_emergency_next_month(
         spark, data_dir(folder)).collect()}
@@ -65,19 +65,23 @@ def test_anomalies_match_pandas_robust_scores(spark, folder):
     for measure, col in (("Twelveplus", "Twelveplus"), ("EmergencySum", "es")):
         for code, g in pdf.groupby("OrgCode"):
             v = g[["Period", col]].dropna()
-            if len(v) < 6:
-                continue
             med = v[col].median()
             mad = (v[col] - med).abs().median()
-            if mad <= 0:
-                continue
-            score = (v[col] - med).abs() / (1.4826 * mad)
+            score = (v[col] - med).abs() / np.sqrt((1.4826 * mad) ** 2 + max(med, 1))
             want |= {(code, p, measure) for p in v.loc[score > 3.5, "Period"]}
     got = {(r.OrgCode, r.Period, r.measure) for r in jobs.detect_anomalous_months(
         spark, data_dir(folder)).collect()}
     assert got == want
 
 
+def test_a_jump_in_a_constant_series_is_flagged(spark):
+    # Made-up organisation: 23 months without long waits and one with 500.
+    rows = [(f"{2020 + i // 12}-{i % 12 + 1:02d}", "A", *[500 if i == 23 and m == "Twelveplus" else 0 for m in MEASURES])
+            for i in range(24)]
+    found = models.detect_anomalous_months(spark.createDataFrame(rows, FACT_SCHEMA)).collect()
+    assert [(r.Period, r.measure, r.direction) for r in found] == [("2021-12", "Twelveplus", "high")]
+
+
 def test_same_shape_lands_in_same_group(spark):
     # Made-up organisations: B is A scaled up, D is C scaled up, and A and C
     # move in opposite directions.
