@@ -115,10 +115,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         return pa.array([gram_counts(t).astype(np.float32).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     sample = (rows.where(F.xxhash64("key") <= F.lit(last)).where(F.col("text").rlike(r"\p{L}"))
-              .limit(limit).select("lang", F.arrow_udf(count, "binary")("text").alias("counts")).toPandas())
-    sample = sample.assign(counts=[bytes(c) for c in sample["counts"]]).sort_values(["lang", "counts"])
-    counts = np.frombuffer(b"".join(sample["counts"]), dtype=np.float32).reshape(-1, BUCKETS)
-    return fit(counts, sample["lang"].tolist())
+              .limit(limit).select("lang", F.arrow_udf(count, "binary")("text").alias("counts")).toArrow())
+    # The order in which rows arrive must not change the model.
+    found = sorted(zip(sample["lang"].to_pylist(), sample["counts"].to_pylist()))
+    counts = np.frombuffer(b"".join(c for _, c in found), dtype=np.float32).reshape(-1, BUCKETS)
+    return fit(counts, [lang for lang, _ in found])
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:

@@ -64,9 +64,9 @@ def count_continuations(labelled: DataFrame, text: str = "text", label: str = "t
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(counts, pa.int64())], ["bucket", "n"])
 
     rows = (labelled.select(F.col(label).cast("int"), F.col(text)).mapInArrow(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(2 << BUCKET_BITS)
-    counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.float64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return counts.reshape(2, -1)
 
 
@@ -137,8 +137,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     model = ToxicityModel(evidence, 0.0, 0.0)
     measured = (texts.where(kept_back).join(truth.where(kept_back), "key")
                 .select(_evidence("text", model).alias("evidence"), "toxic", F.xxhash64("key").alias("order"))
-                .orderBy("order", "evidence").limit(CALIBRATION_TEXTS).toPandas())
-    slope, offset = calibrate(measured["evidence"].to_numpy(dtype=float), measured["toxic"].to_numpy(dtype=float))
+                .orderBy("order", "evidence").limit(CALIBRATION_TEXTS).toArrow())
+    slope, offset = calibrate(measured["evidence"].to_numpy(), measured["toxic"].to_numpy())
     return ToxicityModel(evidence, slope, offset)
 
 
