@@ -39,12 +39,12 @@ def tries_from_responses(manifest: DataFrame, responses: DataFrame, most_tries:
 
 def attempt_log(tries: DataFrame, log: DataFrame) -> DataFrame:
     """The tries of one run as new rows of the attempt log, numbered after its last run and attempt."""
-    last = log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run"), F.coalesce(F.max("attempt_id"), F.lit(0)).alias("attempt"))
+    last = log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run"), F.coalesce(F.max("attempt_id"), F.lit(0)).alias("attempt")).first()
     place = F.row_number().over(Window.orderBy("url", "try_no"))
     got_body = (F.col("status") == 200) & F.col("error").isNull()
-    return tries.withColumn("_place", place).crossJoin(F.broadcast(last)).select(
-        (F.col("attempt") + F.col("_place")).cast("bigint").alias("attempt_id"),
-        (F.col("run") + 1).cast("bigint").alias("run_id"), "url", "try_no",
+    return tries.withColumn("_place", place).select(
+        (F.lit(last["attempt"]) + F.col("_place")).cast("bigint").alias("attempt_id"),
+        F.lit(last["run"] + 1).cast("bigint").alias("run_id"), "url", "try_no",
         F.current_timestamp().alias("requested_at"), "status", "error",
         F.when(got_body, F.length("body")).cast("bigint").alias("bytes"), "elapsed_ms")
 
