@@ -319,6 +319,11 @@ def download_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
     return download.attempt_log(_recorded_tries(spark, folder), src.read_table(spark, folder, src.FETCH_LOG))
 
 
+def fetch_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release address with its final status and, on success, its body."""
+    return download.final_answers(_recorded_tries(spark, folder))
+
+
 def download_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after downloading every month's release into the stored tables."""
     work = new_work_dir(spark, "download")

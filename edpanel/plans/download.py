@@ -37,6 +37,14 @@ def tries_from_responses(manifest: DataFrame, responses: DataFrame, most_tries:
             .where(~F.col("_done")).drop("_done"))
 
 
+def final_answers(tries: DataFrame) -> DataFrame:
+    """One row per address: how many tries it took, and what the last one got."""
+    answer = F.struct("status", "error", F.when((F.col("status") == 200) & F.col("error").isNull(), F.col("body")).alias("body"))
+    return (tries.groupBy("url", "data_month", "file_name")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.max_by(answer, "try_no").alias("_last"))
+            .select("url", "data_month", "file_name", "attempts", "_last.*"))
+
+
 def attempt_log(tries: DataFrame, log: DataFrame) -> DataFrame:
     """The tries of one run as new rows of the attempt log, numbered after its last run and attempt."""
     last = log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run"), F.coalesce(F.max("attempt_id"), F.lit(0)).alias("attempt")).first()

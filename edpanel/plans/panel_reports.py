@@ -292,8 +292,8 @@ _REAL_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 def store_integrity_check(facts: DataFrame, orgs: DataFrame) -> DataFrame:
     """Six checks of the stored tables' guarantees, each with its violation count.
 
-    The row-level checks share one pass over the facts; key uniqueness and
-    orphans are aggregates and an anti-join.  Each part is a single row.
+    The row-level checks share one pass over the facts, whose single row is then
+    stacked; key uniqueness and orphans are aggregates and an anti-join.
     """
     zero = F.lit(0).cast("bigint")
     nulls = sum((F.col(m).isNull().cast("bigint") for m in MEASURES), zero)
@@ -309,15 +309,13 @@ def store_integrity_check(facts: DataFrame, orgs: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("orphan_facts")))
     dup_orgs = (orgs.groupBy(ENTITY).count()
                 .agg(F.sum(F.col("count") - 1).alias("duplicate_org_codes")))
-    parts = [(dup_keys, "duplicate_fact_keys"), (orphans, "orphan_facts"),
-             (row_checks, "bad_period"), (dup_orgs, "duplicate_org_codes"),
-             (row_checks, "null_measures"), (row_checks, "negative_measures")]
-    out = None
-    for df, name in parts:
-        part = df.select(F.lit(name).alias("check"),
-                         F.coalesce(F.col(name), zero).cast("bigint").alias("violations"))
-        out = part if out is None else out.unionByName(part)
-    return out
+
+    def as_rows(counts: DataFrame) -> DataFrame:
+        checks = [F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), zero).cast("bigint").alias("violations"))
+                  for name in counts.columns]
+        return counts.select(F.inline(F.array(*checks)))
+
+    return as_rows(dup_keys).unionAll(as_rows(orphans)).unionAll(as_rows(row_checks)).unionAll(as_rows(dup_orgs))
 
 
 # Reference SQL of each report, written for DuckDB over tables named like the

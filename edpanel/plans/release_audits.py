@@ -27,6 +27,7 @@ from edpanel.operators.parse import (
     refresh_rejects,
 )
 from edpanel.schema import ARRIVAL_ORDER, ENTITY, MEASURES, PERIOD
+from edpanel.session import new_work_dir
 
 __all__ = ["parse_releases", "refresh_rejects"]
 
@@ -119,27 +120,24 @@ def late_rows(lines: DataFrame) -> DataFrame:
 def late_files(lines: DataFrame) -> DataFrame:
     """Files received after a file for a later month.
 
-    Files are grouped by month; each file is joined (on an equality) with the
-    months after its own, each carrying the arrival times of that month's
-    files, and counts the ones that arrived before it.  No pairs of files are
-    formed.
+    Each arrival counts towards every earlier month of the calendar.  Summed per
+    month and arrival time, a running total then tells each file how many
+    later-month files came before it, without comparing files.
     """
     files = (lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
              .withColumn("file_month", file_month("file_name"))
              .where(F.col("file_month").isNotNull())
              .withColumn("m", month_index(F.col("file_month"))))
-    months = files.groupBy("m").agg(F.collect_list("received_at").alias("arrivals"))
-    last_month = months.agg(F.max("m").alias("last_m")).scalar()
-    probes = files.withColumn("last_m", last_month).where(F.col("m") < F.col("last_m")).select(
-        "file_name", "file_month", "received_at",
-        F.explode(F.sequence(F.col("m") + 1, F.col("last_m"))).alias("m"))
-    counted = (probes.join(months, "m")
-               .select("file_name", "file_month", "received_at",
-                       F.size(F.filter("arrivals", lambda t: t < F.col("received_at")))
-                       .alias("n")))
-    return (counted.groupBy("file_name", "file_month", "received_at")
-            .agg(F.sum("n").cast("bigint").alias("overtaken_by"))
-            .where(F.col("overtaken_by") > 0))
+    first_month = files.agg(F.min("m").alias("first_m")).scalar()
+    later = (files.withColumn("first_m", first_month).where(F.col("m") > F.col("first_m"))
+             .select(F.explode(F.sequence(F.col("first_m"), F.col("m") - 1)).alias("m"), "received_at")
+             .groupBy("m", "received_at").agg(F.count(F.lit(1)).alias("arrived")))
+    events = files.select("m", "received_at", "file_name", "file_month").unionByName(later, allowMissingColumns=True)
+    earlier = (Window.partitionBy("m").orderBy(F.unix_micros("received_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return (events.withColumn("overtaken_by", F.sum("arrived").over(earlier))
+            .where(F.col("file_name").isNotNull() & (F.col("overtaken_by") > 0))
+            .select("file_name", "file_month", "received_at", "overtaken_by"))
 
 
 def duplicate_release_lines(lines: DataFrame) -> DataFrame:
@@ -155,15 +153,12 @@ def duplicate_release_lines(lines: DataFrame) -> DataFrame:
 
 def new_organisation_codes(lines: DataFrame, orgs: DataFrame) -> DataFrame:
     """Codes on accepted lines that the organisation table lacks, with their first line."""
-    acc = accepted_lines(lines).select(ENTITY, *ARRIVAL_ORDER)
-    unknown = acc.join(orgs.select(ENTITY), ENTITY, "left_anti")
-    first = first_seen(unknown, [ENTITY], ["file_name", "line_no", "received_at"])
-    counts = (unknown.select(ENTITY, "file_name", "line_no").distinct()
-              .groupBy(ENTITY).agg(F.count(F.lit(1)).alias("lines")))
-    return (first.join(counts, ENTITY)
-            .select(ENTITY, F.col("file_name").alias("first_file"),
-                    F.col("line_no").alias("first_line"),
-                    F.col("received_at").alias("first_received_at"), "lines"))
+    unknown = parse_releases(lines).select(ENTITY, *ARRIVAL_ORDER).join(orgs.select(ENTITY), ENTITY, "left_anti")
+    return (unknown.groupBy(ENTITY)
+            .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"), F.count(F.lit(1)).alias("lines"))
+            .select(ENTITY, F.col("_first.file_name").alias("first_file"),
+                    F.col("_first.line_no").alias("first_line"),
+                    F.col("_first.received_at").alias("first_received_at"), "lines"))
 
 
 def pending_fact_keys(lines: DataFrame, facts: DataFrame) -> DataFrame:
@@ -180,8 +175,14 @@ def _differences(left: str, right: str) -> list[F.Column]:
 
 
 def ignored_revisions(lines: DataFrame) -> DataFrame:
-    """Later accepted lines of a key whose figures differ from its first-seen line."""
-    acc = parse_releases(lines)
+    """Later accepted lines of a key whose figures differ from its first-seen line.
+
+    The parsed lines are written to the shared work folder, since they are read twice.
+    """
+    spark = lines.sparkSession
+    parsed = new_work_dir(spark, "parsed-lines")
+    parse_releases(lines).write.parquet(parsed)
+    acc = spark.read.parquet(parsed)
     first = first_seen(acc, _KEY, MEASURES + ["file_name", "line_no"])
     first = first.select(*_KEY, F.col("file_name").alias("first_file"),
                          F.col("line_no").alias("first_line"),
@@ -298,12 +299,12 @@ accepted AS (
   FROM classified WHERE outcome = 'accepted')
 """
 
-_FILE_MONTH_SQL = (
-    "CASE WHEN list_position(" + _MONTHS_LIST + ", upper(regexp_extract({f}, "
-    "'Monthly-AE-([A-Za-z]+)-([0-9]{{4}})([^0-9]|$)', 1))) > 0 THEN "
-    "regexp_extract({f}, 'Monthly-AE-([A-Za-z]+)-([0-9]{{4}})([^0-9]|$)', 2) || '-' || "
-    "lpad(CAST(list_position(" + _MONTHS_LIST + ", upper(regexp_extract({f}, "
-    "'Monthly-AE-([A-Za-z]+)-([0-9]{{4}})([^0-9]|$)', 1))) AS VARCHAR), 2, '0') END")
+FILE_MONTH_SQL = (
+    "CASE WHEN list_position(" + _MONTHS_LIST + ", upper(regexp_extract(file_name, "
+    "'Monthly-AE-([A-Za-z]+)-([0-9]{4})([^0-9]|$)', 1))) > 0 THEN "
+    "regexp_extract(file_name, 'Monthly-AE-([A-Za-z]+)-([0-9]{4})([^0-9]|$)', 2) || '-' || "
+    "lpad(CAST(list_position(" + _MONTHS_LIST + ", upper(regexp_extract(file_name, "
+    "'Monthly-AE-([A-Za-z]+)-([0-9]{4})([^0-9]|$)', 1))) AS VARCHAR), 2, '0') END")
 
 _FIRST_SEEN_SQL = """
 first AS (
@@ -374,7 +375,7 @@ GROUP BY c.file_name, c.measure
 """
 
 LATE_ROWS_SQL = CLASSIFIED_LINES_SQL + """
-, fm AS (SELECT *, """ + _FILE_MONTH_SQL.format(f="file_name") + """ AS file_month FROM accepted)
+, fm AS (SELECT *, """ + FILE_MONTH_SQL + """ AS file_month FROM accepted)
 SELECT file_name, line_no, OrgCode, Period, file_month,
        CAST((CAST(substr(file_month, 1, 4) AS INTEGER) * 12 + CAST(substr(file_month, 6, 2) AS INTEGER))
           - (CAST(substr(Period, 1, 4) AS INTEGER) * 12 + CAST(substr(Period, 6, 2) AS INTEGER))
@@ -385,7 +386,7 @@ FROM fm WHERE file_month IS NOT NULL AND Period < file_month
 LATE_FILES_SQL = """
 WITH f AS (
   SELECT file_name, min(received_at) AS received_at,
-         """ + _FILE_MONTH_SQL.format(f="file_name") + """ AS file_month
+         """ + FILE_MONTH_SQL + """ AS file_month
   FROM release_lines GROUP BY file_name)
 SELECT a.file_name, a.file_month, a.received_at, count(*) AS overtaken_by
 FROM f a JOIN f b ON b.file_month > a.file_month AND b.received_at < a.received_at

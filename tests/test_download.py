@@ -1,9 +1,13 @@
 """Loading recorded downloads: month order, broken bytes, broken bodies and lines with thousands of fields."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from edpanel.plans import download
 from edpanel.session import new_work_dir
+from edpanel.sources.calendar import month_calendar, release_manifest
+from edpanel.sources.fetch import fetch_releases, lines_from_bodies, read_release_files
 from edpanel.sources.store import PanelStore
 
 HEADER = b"any header\n"
@@ -42,3 +46,59 @@ def test_seeding_replaces_a_used_store(spark):
                                         for f in store.facts(spark).schema])
         store.seed(organisations, facts)
     assert [r.Period for r in store.facts(spark).collect()] == ["2020-09"]
+
+
+def make_flaky(counters: str):
+    """A made-up transport for the test: 503 twice for August, no answer ever
+    for September, 404 for October and a small body otherwise.  Attempts are
+    counted in files under ``counters``, so they survive across worker calls."""
+
+    def flaky(url, timeout):
+        counter_file = os.path.join(counters, url.rsplit("/", 1)[-1])
+        n = int(open(counter_file).read()) if os.path.exists(counter_file) else 0
+        with open(counter_file, "w") as f:
+            f.write(str(n + 1))
+        if "August" in url:
+            return (503, None, None) if n < 2 else (200, b"h\r\nx,y\r\n", None)
+        if "September" in url:
+            return None, None, "timeout"
+        if "October" in url:
+            return 404, None, None
+        return 200, b"header\nline one\nline two\n", None
+
+    return flaky
+
+
+def test_retries_are_bounded(spark, tmp_path):
+    manifest = release_manifest(month_calendar(spark, "2020-08", "2020-12-15"), "https://x")
+    flaky = make_flaky(str(tmp_path))
+    got = {r.data_month: r for r in fetch_releases(manifest, fetch=flaky, retries=2, pause=0).collect()}
+    assert (got["2020-08"].status, got["2020-08"].attempts) == (200, 3)
+    assert (got["2020-09"].status, got["2020-09"].attempts, got["2020-09"].error) == (None, 3, "timeout")
+    assert (got["2020-10"].status, got["2020-10"].attempts, got["2020-10"].body) == (404, 1, None)
+    assert got["2020-11"].status == 200 and got["2020-11"].attempts == 1
+    lines = lines_from_bodies(spark.createDataFrame(list(got.values())))
+    aug = [(r.line_no, r.raw_text) for r in lines.where(F.col("file_name").contains("August"))
+           .orderBy("line_no").collect()]
+    assert aug == [(1, "h\r"), (2, "x,y\r")]
+
+
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    texts = [f"line {i}" + "\r" * (i % 2) for i in range(2000)] + ["", "last"]
+    release = tmp_path / "Monthly-AE-August-2020.csv"
+    release.write_text("\n".join(texts), newline="")
+    parts = tmp_path / "parts" / "file_name=Monthly-AE-May-2021.csv"
+    parts.mkdir(parents=True)
+    for i in range(3):
+        (parts / f"part-{i}").write_text(f"{i}a\n{i}b\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        whole = read_release_files(spark, str(release)).orderBy("line_no").collect()
+        pieces = read_release_files(spark, str(tmp_path / "parts"), "part-*").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [(r.line_no, r.raw_text) for r in whole] == [(i + 1, t) for i, t in enumerate(texts)]
+    assert {(r.file_name, str(r.received_at)) for r in whole} == {(release.name, "2020-08-01 00:00:00")}
+    assert [(r.file_name, r.line_no, r.raw_text) for r in pieces] == [
+        ("Monthly-AE-May-2021.csv", 2 * i + j + 1, f"{i}{c}") for i in range(3) for j, c in enumerate("ab")]

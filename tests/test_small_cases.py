@@ -11,7 +11,7 @@ from edpanel.functions.measures import to_count
 from edpanel.functions.periods import normalise_period
 from edpanel.operators.cohort import always_positive_cohort, complete_cohort
 from edpanel.operators.parse import parse_releases, refresh_rejects
-from edpanel.plans import trends
+from edpanel.plans import panel_reports, release_audits, trends
 from edpanel.plans.refresh import refresh
 from edpanel.schema import FACT_SCHEMA, MEASURES, RELEASE_LINE_SCHEMA
 from edpanel.session import new_work_dir
@@ -181,3 +181,36 @@ def test_trend_series_come_in_order(spark):
     assert q3 == sorted(q3)
     c03 = [r.Period for r in trends.org_long_wait_trend(facts, "C03").collect()]
     assert c03 == sorted(c03)
+
+
+def test_release_audits_row_by_row(spark):
+    lines = _lines(spark)
+    known = spark.createDataFrame([("A01", "P", "ALPHA TRUST")], "OrgCode string, ParentOrg string, OrgName string")
+    august, september = "Monthly-AE-August-2020.csv", "Monthly-AE-September-2020.csv"
+    found = release_audits.new_organisation_codes(lines, known).collect()
+    assert sorted((r.OrgCode, r.first_file, r.first_line, r.lines) for r in found) == [
+        ("8B02", august, 3, 2), ("C03", september, 4, 1)]
+    revised = release_audits.ignored_revisions(lines).collect()
+    assert sorted(tuple(r) for r in revised) == [
+        ("2020-08", "8B02", september, 3, august, 3, 18), ("2020-08", "A01", august, 4, august, 2, 17)]
+
+
+def test_late_files_count_only_later_months(spark):
+    days = {"August-2020": 9, "August-2020-revised": 12, "September-2020": 10, "October-2020": 11, "November-2020": 11}
+    rows = [(f"Monthly-AE-{name}.csv", 1, dt.datetime(2021, 1, day), "") for name, day in days.items()]
+    rows.append(("no month.csv", 1, dt.datetime(2021, 1, 1), ""))
+    late = release_audits.late_files(spark.createDataFrame(rows, RELEASE_LINE_SCHEMA)).collect()
+    assert [(r.file_name, r.file_month, r.overtaken_by) for r in late] == [
+        ("Monthly-AE-August-2020-revised.csv", "2020-08", 3)]
+
+
+def test_store_integrity_counts_each_violation(spark):
+    facts, orgs = _panel(spark)
+    one = facts.where("OrgCode = 'A01' and Period = '2020-08'")
+    broken = (facts.unionAll(one).unionAll(one.withColumn("OrgCode", F.lit("none")).withColumn("Period", F.lit("2020-13")))
+              .withColumn("Other", F.when(F.col("OrgCode") == "none", F.lit(None)).otherwise(F.col("Other")))
+              .withColumn("AttOther", F.when(F.col("OrgCode") == "none", F.lit(-1)).otherwise(F.col("AttOther"))))
+    found = panel_reports.store_integrity_check(broken, orgs.unionAll(orgs.where("OrgCode = 'A01'")))
+    assert {r.check: r.violations for r in found.collect()} == {
+        "duplicate_fact_keys": 1, "orphan_facts": 1, "bad_period": 1, "duplicate_org_codes": 1,
+        "null_measures": 1, "negative_measures": 1}
