@@ -277,6 +277,19 @@ def most_requested_codes(spark: SparkSession, folder: str) -> DataFrame:
                                         src.org_register(spark, folder))
 
 
+def answer_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.answer_trend_requests(src.code_lookups(spark, folder), src.org_register(spark, folder),
+                                         src.monthly_facts(spark, folder))
+
+
+def fact_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.fact_revision_history(src.release_lines(spark, folder))
+
+
+def monthly_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_bulletin(src.monthly_facts(spark, folder), src.org_register(spark, folder))
+
+
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return fetching.fetch_outcomes(src.fetch_log(spark, folder))
 

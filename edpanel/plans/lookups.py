@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpanel.functions.measures import emergency_total
 from edpanel.operators.topk import top_n
-from edpanel.schema import ENTITY
+from edpanel.schema import ENTITY, LONG_WAIT, PERIOD
 
 LONG_WAIT_OPTION = 3
 EMERGENCY_OPTION = 4
@@ -60,6 +61,43 @@ def most_requested_codes(lookups: DataFrame, orgs: DataFrame, n: int = 10) -> Da
             .select(F.col("rank").cast("int"), ENTITY, "lookups", "long_wait", "emergency"))
 
 
+def answer_trend_requests(lookups: DataFrame, orgs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every lookup with the long-wait or emergency series that it asks for.
+
+    The series of each asked code is gathered once, however often it is asked for;
+    its length is bounded by the calendar.  An invalid code or another
+    option gets null lists, a valid code without facts empty ones.
+    """
+    point = F.struct(F.col(PERIOD).alias("period"), F.col(LONG_WAIT).alias("long_wait"), emergency_total().alias("emergency"))
+    series = (facts.withColumnRenamed(ENTITY, "code_text")
+              .join(lookups.select("code_text"), "code_text", "left_semi")
+              .groupBy("code_text").agg(F.sort_array(F.collect_list(point)).alias("series")))
+    asked = _known_codes(orgs).join(series, "code_text", "left").select(
+        "code_text", F.coalesce("series", F.array().cast(series.schema["series"].dataType)).alias("series"))
+    option = F.col("menu_option")
+    answered = F.col("series").isNotNull() & option.isin(LONG_WAIT_OPTION, EMERGENCY_OPTION)
+    counts = F.when(option == LONG_WAIT_OPTION, F.col("series.long_wait")).otherwise(F.col("series.emergency"))
+    return (lookups.select("lookup_id", "code_text", "menu_option").join(asked, "code_text", "left")
+            .select("lookup_id", F.col("series").isNotNull().alias("is_valid"),
+                    F.when(answered, F.col("series.period")).alias("periods"), F.when(answered, counts).alias("counts")))
+
+
+ANSWER_TREND_REQUESTS_SQL = """
+WITH s AS (
+  SELECT OrgCode, list(Period ORDER BY Period) AS periods, list(Twelveplus ORDER BY Period) AS waits,
+         list(coalesce(EmergencyType1, 0) + coalesce(EmergencyType2, 0) + coalesce(EmergencyOther, 0)
+              ORDER BY Period) AS emergencies
+  FROM monthly_facts GROUP BY OrgCode),
+v AS (SELECT *, coalesce(code_text IN (SELECT OrgCode FROM org_register WHERE OrgCode IS NOT NULL), false) AS is_valid
+      FROM code_lookups)
+SELECT lookup_id, is_valid,
+       CASE WHEN is_valid AND menu_option IN (3, 4) THEN coalesce(periods, []) END AS periods,
+       CASE WHEN is_valid AND menu_option = 3 THEN coalesce(waits, [])
+            WHEN is_valid AND menu_option = 4 THEN coalesce(emergencies, []) END AS counts
+FROM v LEFT JOIN s ON s.OrgCode = v.code_text
+"""
+
+
 VALIDATE_CODES_SQL = """
 SELECT l.lookup_id, l.code_text,
        EXISTS (SELECT 1 FROM org_register o WHERE o.OrgCode = l.code_text) AS is_valid

@@ -318,6 +318,29 @@ def store_integrity_check(facts: DataFrame, orgs: DataFrame) -> DataFrame:
     return as_rows(dup_keys).unionAll(as_rows(orphans)).unionAll(as_rows(row_checks)).unionAll(as_rows(dup_orgs))
 
 
+def monthly_bulletin(facts: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Headline figures per month for the nation and for each parent organisation.
+
+    Organisations that the register lacks count nationally only; those without
+    a parent there form a group of their own.
+    """
+    sums = {"attendances": attendances(), "over_four": over_four_hours(), "EmergencySum": emergency_total(),
+            "long_waits": F.coalesce(LONG_WAIT, F.lit(0))}
+    by_org = facts.groupBy(PERIOD, ENTITY).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+
+    def level(name: str, rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(PERIOD, "ParentOrg").agg(F.count(ENTITY).alias("organisations"), *[F.sum(c).alias(c) for c in sums])
+                .withColumn("level", F.lit(name)))
+
+    parents = orgs.select(ENTITY, "ParentOrg").distinct()
+    months = level("national", by_org.withColumn("ParentOrg", F.lit(None).cast("string"))).unionByName(
+        level("parent", by_org.join(parents, ENTITY)))
+    year_ago = Window.partitionBy("level", "ParentOrg").orderBy(month_index(PERIOD)).rangeBetween(-12, -12)
+    rate = F.when(F.col("attendances") > 0, F.col("over_four") / F.col("attendances"))
+    return months.select("level", "ParentOrg", PERIOD, "organisations", "attendances", rate.alias("breach_rate"),
+                         "EmergencySum", "long_waits", F.max("long_waits").over(year_ago).alias("long_waits_year_ago"))
+
+
 # Reference SQL of each report, written for DuckDB over tables named like the
 # sources; the tests compare every report with it.
 
@@ -575,3 +598,22 @@ SELECT Period,
        CAST(sum(coalesce(Twelveplus, 0)) AS BIGINT) AS Twelveplus
 FROM monthly_facts GROUP BY ALL
 """
+
+MONTHLY_BULLETIN_SQL = f"""
+WITH rows AS (
+  SELECT 'national' AS level, NULL AS ParentOrg, * FROM monthly_facts
+  UNION ALL BY NAME
+  SELECT 'parent' AS level, p.ParentOrg, f.* FROM monthly_facts f
+  JOIN (SELECT DISTINCT OrgCode, ParentOrg FROM org_register) p ON p.OrgCode = f.OrgCode),
+m AS (
+  SELECT level, ParentOrg, Period, count(DISTINCT OrgCode) AS organisations,
+         sum(coalesce(AttType1, 0) + coalesce(AttType2, 0) + coalesce(AttOther, 0)) AS attendances,
+         sum(coalesce(AttOver4Type1, 0) + coalesce(AttOver4Type2, 0) + coalesce(AttOver4Other, 0)) AS over_four,
+         sum({_EMERGENCY_SUM}) AS EmergencySum, sum(coalesce(Twelveplus, 0)) AS long_waits
+  FROM rows GROUP BY ALL)
+SELECT a.level, a.ParentOrg, a.Period, a.organisations, a.attendances,
+       CASE WHEN a.attendances > 0 THEN a.over_four / a.attendances END AS breach_rate,
+       a.EmergencySum, a.long_waits, b.long_waits AS long_waits_year_ago
+FROM m a LEFT JOIN m b ON b.level = a.level AND b.ParentOrg IS NOT DISTINCT FROM a.ParentOrg
+  AND CAST(left(b.Period, 4) AS INT) + 1 = CAST(left(a.Period, 4) AS INT) AND right(b.Period, 2) = right(a.Period, 2)
+"""

@@ -229,6 +229,22 @@ def stored_vs_release_mismatches(facts: DataFrame, lines: DataFrame) -> DataFram
             .select(*_KEY, "file_name", "line_no", "changed", names.alias("measures")))
 
 
+def fact_revision_history(lines: DataFrame) -> DataFrame:
+    """Every published version of each key's figures and the time it was in force.
+
+    The last line that arrives at one time gives the figures published then.  They are picked
+    with a partial aggregate, so the windows see one row per key and arrival time.
+    """
+    figures = F.struct(*MEASURES)
+    published = (accepted_lines(lines).groupBy(*_KEY, "received_at")
+                 .agg(F.max_by(figures, F.struct("file_name", "line_no")).alias("figures")))
+    in_time = Window.partitionBy(*_KEY).orderBy("received_at")
+    return (published.withColumn("_before", F.lag("figures").over(in_time))
+            .where(~F.col("figures").eqNullSafe(F.col("_before")))
+            .select(*_KEY, F.row_number().over(in_time).alias("version"), F.col("received_at").alias("valid_from"),
+                    F.lead("received_at").over(in_time).alias("valid_to"), "figures.*"))
+
+
 def approx_distinct_orgs_by_period(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct organisations per month of the accepted lines.
 
@@ -456,3 +472,17 @@ WHERE ({_STORED_CHANGED}) > 0
 EXACT_DISTINCT_ORGS_BY_PERIOD_SQL = CLASSIFIED_LINES_SQL + """
 SELECT Period, count(DISTINCT OrgCode) AS organisations FROM accepted GROUP BY Period
 """
+
+FACT_REVISION_HISTORY_SQL = CLASSIFIED_LINES_SQL + f"""
+, published AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY Period, OrgCode, received_at ORDER BY file_name DESC, line_no DESC) = 1),
+compared AS (
+  SELECT *, row({", ".join(MEASURES)}) AS figures,
+         lag(row({", ".join(MEASURES)})) OVER (PARTITION BY Period, OrgCode ORDER BY received_at) AS before
+  FROM published),
+versions AS (SELECT * FROM compared WHERE before IS NULL OR figures IS DISTINCT FROM before)
+SELECT Period, OrgCode, row_number() OVER w AS version, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, {", ".join(MEASURES)}
+FROM versions WINDOW w AS (PARTITION BY Period, OrgCode ORDER BY received_at)
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("validate_codes", lookups.VALIDATE_CODES_SQL),
     ("invalid_lookup_codes", lookups.INVALID_LOOKUP_CODES_SQL),
     ("most_requested_codes", lookups.MOST_REQUESTED_CODES_SQL),
+    ("answer_trend_requests", lookups.ANSWER_TREND_REQUESTS_SQL),
     ("fetch_outcomes", fetching.FETCH_OUTCOMES_SQL),
     ("unfetched_months", fetching.UNFETCHED_MONTHS_SQL),
 ]

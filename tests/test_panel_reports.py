@@ -38,6 +38,7 @@ CASES = [
     ("shared_organisation_names", reports.SHARED_ORGANISATION_NAMES_SQL),
     ("store_integrity_check", reports.STORE_INTEGRITY_CHECK_SQL),
     ("emergency_by_org_type", reports.EMERGENCY_BY_ORG_TYPE_SQL),
+    ("monthly_bulletin", reports.MONTHLY_BULLETIN_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("pending_fact_keys", audits.PENDING_FACT_KEYS_SQL),
     ("ignored_revisions", audits.IGNORED_REVISIONS_SQL),
     ("organisation_renames", audits.ORGANISATION_RENAMES_SQL),
+    ("fact_revision_history", audits.FACT_REVISION_HISTORY_SQL),
     ("stored_vs_release_mismatches", audits.STORED_VS_RELEASE_MISMATCHES_SQL),
 ]
 
