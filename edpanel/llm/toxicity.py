@@ -130,12 +130,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     Rows of `labels` without a label are ignored; a key with several labels is
     toxic if one of them says so.  Without toxic labelled texts every text scores low.
     """
-    truth = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic"))
+    # Labels grow with the documents, so they are never broadcast, however few there are.
+    truth = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic")).hint("merge")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     kept_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLD)) == 0
     evidence = word_evidence(count_continuations(texts.where(~kept_back).join(truth, "key")))
     model = ToxicityModel(evidence, 0.0, 0.0)
-    measured = (texts.where(kept_back).join(truth.where(kept_back), "key")
+    measured = (texts.where(kept_back).join(truth.where(kept_back).hint("merge"), "key")
                 .select(_evidence("text", model).alias("evidence"), "toxic", F.xxhash64("key").alias("order"))
                 .orderBy("order", "evidence").limit(CALIBRATION_TEXTS).toArrow())
     slope, offset = calibrate(measured["evidence"].to_numpy(), measured["toxic"].to_numpy())
