@@ -5,7 +5,7 @@ one linear scan finds the contiguous stretch with the highest sum.  The weights
 come from pages that mark their main text with an article or main element:
 how much likelier a word or a tag is outside that element than inside.
 Elements that are never main text (menus, forms, adverts and the like) are left
-out wherever they stand.
+out wherever they stand, unless they hold the page's main text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +37,12 @@ SPACE_TAGS = frozenset(("br", "td", "th", "wbr", "img"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold the whole page or its main text, so their names don't condemn them.
 MAIN_TAGS = frozenset(("html", "body", "main", "article"))
-KNOWN_TAGS = BLOCK_TAGS | SPACE_TAGS | VOID_TAGS | frozenset("a abbr b cite code del em font i ins label mark q s small span strong sub sup time u".split())
+INLINE_TAGS = frozenset("a abbr b cite code del em font i ins label mark q s small span strong sub sup time u".split())
+KNOWN_TAGS = BLOCK_TAGS | SPACE_TAGS | VOID_TAGS | INLINE_TAGS
+#: Skipped elements that can't hold an article, whatever stands in them.
+CONTROL_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title video audio".split())
+#: Marked main text outside an element counts from this share of the element's words; less is a teaser.
+MARKED_SHARE = 0.1
 
 #: Pages with marked main text that the weights are learnt from, at most.
 LABELLED_PAGES = 2000
@@ -47,6 +54,7 @@ _PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
     |<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_EMPTY = re.compile(r"""(?:^|[\s"'])/$""")
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 WORD = "word"
@@ -75,37 +83,77 @@ def _is_skipped(tag: str, attributes: str) -> bool:
     return not SKIPPED_NAMES.isdisjoint(_NAME_WORDS.findall(names)) or bool(_HIDDEN.search(attributes))
 
 
-def content_parts(page: str) -> list[tuple[str, str, str]]:
-    """The parts of a page without the elements that are never main text.
+def element_ends(parts: list[tuple[str, str, str]]) -> dict[int, int]:
+    """By the place of each opening tag, the place after its element.
 
-    An element that is never closed ends where its parent does.
+    An element that is never closed ends where its parent does, and a closing
+    tag of an inline element doesn't end the blocks around it.
     """
-    kept: list[tuple[str, str, str]] = []
-    skipped: list[str] = []  # open elements from the skipped one inwards
-    around: Counter = Counter()
-    for kind, tag, rest in page_parts(page):
-        if skipped:
-            if kind == "open" and tag not in VOID_TAGS and not rest.endswith("/"):
-                skipped.append(tag)
-            elif kind == "close":
-                if tag in skipped:
-                    while skipped.pop() != tag:
-                        pass
-                elif around[tag] > 0 and tag in BLOCK_TAGS:
-                    skipped.clear()
-                    around[tag] -= 1
-                    kept.append((kind, tag, rest))
-            continue
+    ends: dict[int, int] = {}
+    around: list[int] = []
+    held: Counter = Counter()
+    for i, (kind, tag, rest) in enumerate(parts):
         if kind == "open" and tag not in VOID_TAGS:
-            if _is_skipped(tag, rest):
-                skipped.append(tag)
-                kept.append(("close", "div", ""))  # text before and after it isn't one block
-                continue
-            around[tag] += 1
-        elif kind == "close":
-            around[tag] -= 1
-        kept.append((kind, tag, rest))
-    return kept
+            if _EMPTY.search(rest):
+                ends[i] = i + 1
+            else:
+                around.append(i)
+                held[tag] += 1
+        elif kind == "close" and held[tag]:
+            if tag in INLINE_TAGS:
+                inner = next(j for j in reversed(around) if parts[j][1] == tag or parts[j][1] not in INLINE_TAGS)
+                if parts[inner][1] != tag:
+                    continue
+            while (inner := parts[around[-1]][1]) != tag:
+                ends[around.pop()] = i
+                held[inner] -= 1
+            ends[around.pop()] = i + 1
+            held[tag] -= 1
+    return ends | dict.fromkeys(around, len(parts))
+
+
+def content_places(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> list[int]:
+    """The places of a page's parts without the elements that are never main text.
+
+    Of such an element only the opening tag's place is left.  An element isn't
+    left out if it holds a main element or an outermost article, or most of the
+    page's words: layouts and forms around the page bear the same names as
+    boilerplate.  Most of the words don't count where marked main text stands
+    outside, as with an article that has long comments.
+    """
+    words = [0, *accumulate(len(rest.split()) if kind == "text" else 0 for kind, _, rest in parts)]
+    marked, article_end = [], 0  # main elements and outermost articles
+    for i in sorted(ends):
+        if parts[i][1] == "main" or parts[i][1] == "article" and i >= article_end:
+            marked.append(i)
+            article_end = ends[i] if parts[i][1] == "article" else article_end
+
+    def stays(i: int) -> bool:
+        if parts[i][1] in CONTROL_TAGS:
+            return False
+        at = bisect(marked, i)
+        if at < len(marked) and marked[at] < ends[i]:
+            return True
+        inside = words[ends[i]] - words[i]
+        return 2 * inside > words[-1] and not any(
+            words[ends[m]] - words[m] - (inside if m < i < ends[m] else 0) >= MARKED_SHARE * inside for m in marked)
+
+    places, i = [], 0
+    while i < len(parts):
+        places.append(i)
+        kind, tag, rest = parts[i]
+        i = ends[i] if kind == "open" and tag not in VOID_TAGS and _is_skipped(tag, rest) and not stays(i) else i + 1
+    return places
+
+
+def content_parts(page: str) -> list[tuple[str, str, str]]:
+    """The parts of a page without the elements that are never main text (see `content_places`)."""
+    parts = page_parts(page)
+    ends = element_ends(parts)
+    places = content_places(parts, ends)
+    # Text before and after an element that is left out isn't one block.
+    return [parts[i] if ends.get(i, i + 1) == i + 1 or after == i + 1 else ("close", "div", "")
+            for i, after in zip(places, [*places[1:], len(parts)])]
 
 
 def _feature(tag: str) -> str:

@@ -17,6 +17,17 @@ def test_main_text_without_boilerplate(spark):
     assert found == [(1, article), (1, article), (2, ""), (3, ""), (4, "just < words")]
 
 
+def test_wrappers_named_like_boilerplate_keep_their_text():
+    text = " ".join(f"w{i}" for i in range(60))
+    weights = dict.fromkeys((*html_text.KNOWN_TAGS, "other"), -1.0) | {"word": 1.0}
+    article = f"<article><p>{text}</p></article>"
+    for page in (f'<div class="layout has-sidebar"><nav>Home</nav>{article}<div class="sidebar">Ad</div></div>',
+                 f'<form action=/go/><header>Site</header>{article}</form>',
+                 f'<div class="search-page"><p>{text}</p></div><footer>Bye</footer>',
+                 f'{article}<div class="comments"><p>{"so true " * 200}</p></div>'):
+        assert html_text.main_text(f"<html><body>{page}</body></html>", weights) == text
+
+
 def test_chats_read_back_and_mask_learnt_text(spark):
     # Made-up turns full of control marks.
     marks = r"<|end|> <\|turn|> <\\|text|> < | \<|"
