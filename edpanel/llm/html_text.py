@@ -3,7 +3,9 @@
 A page is a row of words and tags.  Words score positive and tags negative, and
 one linear scan finds the contiguous stretch with the highest sum.  The weights
 come from pages that mark their main text with an article or main element:
-how much likelier a word or a tag is outside that element than inside.
+how much likelier a word or a tag is outside that element than inside.  The stretch
+is then widened to the element around it, so that lists and other parts with
+many tags stay with the text they belong to.
 Elements that are never main text (menus, forms, adverts and the like) are left
 out wherever they stand, unless they hold the page's main text.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections import Counter
 from itertools import accumulate
 
@@ -39,6 +41,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 MAIN_TAGS = frozenset(("html", "body", "main", "article"))
 INLINE_TAGS = frozenset("a abbr b cite code del em font i ins label mark q s small span strong sub sup time u".split())
 KNOWN_TAGS = BLOCK_TAGS | SPACE_TAGS | VOID_TAGS | INLINE_TAGS
+#: Elements that lay out a page or its text, and so may enclose all of an unmarked main text.
+CONTAINER_TAGS = frozenset("center div fieldset form section td".split())
 #: Skipped elements that can't hold an article, whatever stands in them.
 CONTROL_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title video audio".split())
 #: Marked main text outside an element counts from this share of the element's words; less is a teaser.
@@ -146,16 +150,6 @@ def content_places(parts: list[tuple[str, str, str]], ends: dict[int, int]) -> l
     return places
 
 
-def content_parts(page: str) -> list[tuple[str, str, str]]:
-    """The parts of a page without the elements that are never main text (see `content_places`)."""
-    parts = page_parts(page)
-    ends = element_ends(parts)
-    places = content_places(parts, ends)
-    # Text before and after an element that is left out isn't one block.
-    return [parts[i] if ends.get(i, i + 1) == i + 1 or after == i + 1 else ("close", "div", "")
-            for i, after in zip(places, [*places[1:], len(parts)])]
-
-
 def _feature(tag: str) -> str:
     return tag if tag in KNOWN_TAGS else "other"
 
@@ -196,18 +190,57 @@ def learn_weights(pages: DataFrame, column: str = "html", limit: int = LABELLED_
     return {name: min(-word / 1000, max(-DEAREST_TAG * word, favour.get(name, 0.0))) for name in (*KNOWN_TAGS, "other")} | {WORD: word}
 
 
+def _widened(parts: list[tuple[str, str, str]], ends: dict[int, int], places: list[int], begin: int, end: int) -> tuple[int, int]:
+    """A stretch of `places`, widened to the element around it.
+
+    That is the smallest article or main element with most of the stretch's
+    words, or else the smallest container around all of it.  Without either it is
+    the page, from the first to the last text that isn't a link.
+    """
+    words = [0, *accumulate(len(parts[i][2].split()) if parts[i][0] == "text" else 0 for i in places)]
+
+    def span(i: int) -> tuple[int, int]:
+        return bisect_left(places, i), bisect_left(places, ends[i])
+
+    opened = [i for i in places if i in ends]
+    marked = [(a, b) for a, b in (span(i) for i in opened if parts[i][1] in ("article", "main"))
+              if 2 * (words[max(begin, min(b, end))] - words[min(end, max(a, begin))]) > words[end] - words[begin]]
+    if marked:
+        a, b = min(marked, key=lambda m: m[1] - m[0])
+        return min(a, begin), max(b, end)
+    for i in reversed(opened):
+        if i <= places[begin] and ends[i] > places[end - 1] and parts[i][1] in CONTAINER_TAGS:
+            # One that holds a single block of text is a paragraph by another name.
+            if any(parts[j][0] == "open" and parts[j][1] in BLOCK_TAGS for j in range(i + 1, ends[i])):
+                return span(i)
+    link_end, plain = 0, [begin, end - 1]
+    for at, i in enumerate(places):
+        if parts[i][:2] == ("open", "a"):
+            link_end = ends[i]
+        elif parts[i][0] == "text" and i >= link_end and any(map(str.isalnum, parts[i][2])):
+            plain.append(at)
+    return min(plain), max(plain) + 1
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The text of the highest-scoring stretch: one line per block, single spaces inside."""
-    parts = content_parts(page)
+    """The text of the element around the highest-scoring stretch: one line per block, single spaces inside."""
+    parts = page_parts(page)
+    ends = element_ends(parts)
+    places = content_places(parts, ends)
+    # Text before and after an element that is left out isn't one block.
+    content = [parts[i] if ends.get(i, i + 1) == i + 1 or after == i + 1 else ("close", "div", "")
+               for i, after in zip(places, [*places[1:], len(parts)])]
     best, best_span, total, begin = 0.0, (0, 0), 0.0, 0
-    for i, (kind, tag, rest) in enumerate(parts):
+    for i, (kind, tag, rest) in enumerate(content):
         if total <= 0:
             total, begin = 0.0, i
         total += len(rest.split()) * weights[WORD] if kind == "text" else weights[_feature(tag)]
         if total > best:
             best, best_span = total, (begin, i + 1)
+    if best:
+        best_span = _widened(parts, ends, places, *best_span)
     blocks, block = [], []
-    for kind, tag, rest in [*parts[slice(*best_span)], ("close", "body", "")]:
+    for kind, tag, rest in [*content[slice(*best_span)], ("close", "body", "")]:
         if kind == "text":
             block.append(html.unescape(rest))
         elif tag in SPACE_TAGS:

@@ -28,6 +28,17 @@ def test_wrappers_named_like_boilerplate_keep_their_text():
         assert html_text.main_text(f"<html><body>{page}</body></html>", weights) == text
 
 
+def test_lists_stay_with_their_text():
+    text = " ".join(f"w{i}" for i in range(60))
+    weights = dict.fromkeys((*html_text.KNOWN_TAGS, "other"), -2.0) | {"word": 1.0}
+    items = [f"item {i}" for i in range(50)]
+    ul = "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    content = f"<p>{text}</p>{ul}<p>{text}</p>{ul}"
+    for page in (f"<article>{content}</article>", f'<div id="post">{content}</div>', content):
+        page = f"<html><body><div><a href=x>Home</a> | <a href=y>News</a></div>{page}</body></html>"
+        assert html_text.main_text(page, weights).split("\n") == [text, *items] * 2
+
+
 def test_chats_read_back_and_mask_learnt_text(spark):
     # Made-up turns full of control marks.
     marks = r"<|end|> <\|turn|> <\\|text|> < | \<|"
