@@ -1,22 +1,27 @@
 """License notices in text: exact phrases, and an exact set-similarity join with notice templates.
 
-A text block is a line.  It matches a template when it holds at least a given
-share of the template's distinct words.  Template words are ordered by how many
-documents hold them, rarest first, so a block that lacks all of a template's
-first few words (its prefix) can't reach the threshold; blocks that are too
-short, or whose first shared word stands too late in the order, are passed over
-before words are counted.
+A text matches a template where a window of words, a little longer than the
+template and running across line breaks, holds at least a given share of the template's distinct
+words, and all of those that name a license.  Template words are ordered by how many
+documents hold them, rarest first, so a text that lacks all of a template's
+first few words (its prefix) can't reach the threshold; only texts that hold
+enough of a template's words somewhere are searched for windows.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
+from collections import Counter, deque
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edpanel.llm.words import FOLD_TO_ALNUM, alnum_words
+from edpanel.llm.words import alnum_words
 
 #: Phrases whose every place counts, with their labels.
 LICENSE_PHRASES = {
@@ -25,50 +30,96 @@ LICENSE_PHRASES = {
     "general public license": "gpl",
 }
 
-#: Usual one-line notices, with their labels.  Notices that differ in a word or two share a label,
-#: since they hold most of each other's words.
+#: Usual notices, whole and by their opening words, with their labels.  Notices that differ in a word
+#: or two share a label, since they hold most of each other's words.
 LICENSE_NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software."""),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License."""),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it"),
+    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
+        Public License for more details."""),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""),
     ("creative-commons", "Licensed under CC BY-NC 4.0"),
     ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+#: Words that tell licenses apart: a notice that has them never matches a text without them.
+NAMING_WORDS = frozenset((b"apache", b"gnu", b"general", b"public", b"creative", b"commons", b"cc"))
 
 FOUND = "struct<n_words:bigint,places:array<struct<word:bigint,label:string>>,notices:array<struct<line:int,label:string,containment:double>>>"
 
 
+@dataclass(frozen=True)
+class Template:
+    label: str
+    words: frozenset[bytes]
+    needed: int  # distinct words
+    width: int  # words of a text that are looked at together
+
+    def windows(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
+        """(first word, last word, containment) of each window that matches."""
+        names = self.words & NAMING_WORDS
+        inside: Counter = Counter()
+        places: deque[int] = deque()
+        for at, word in enumerate(words):
+            if word not in self.words:
+                continue
+            places.append(at)
+            inside[word] += 1
+            # Words that come again later, or are too far back, aren't the window's beginning.
+            while at - places[0] >= self.width or inside[words[places[0]]] > 1:
+                first = words[places.popleft()]
+                inside[first] -= 1
+                if not inside[first]:
+                    del inside[first]
+            if len(inside) >= self.needed and names <= inside.keys():
+                yield places[0], at, len(inside) / len(self.words)
+
+
 class NoticeIndex:
     """Templates by the words of their prefixes, in the global order of words."""
 
     def __init__(self, notices: list[tuple[str, str]], frequency: dict[bytes, int], threshold: float):
-        templates = [(label, frozenset(alnum_words(text.encode()))) for label, text in notices]
-        self.templates = [(label, words, math.ceil(threshold * len(words) - 1e-9)) for label, words in templates if words]
-        self.order = {w: i for i, w in enumerate(sorted(
-            {w for _, words, _ in self.templates for w in words}, key=lambda w: (frequency.get(w, 0), w)))}
-        self.by_word: dict[bytes, list[tuple[int, int]]] = {}
-        for number, (_, words, needed) in enumerate(self.templates):
-            for place, word in enumerate(sorted(words, key=self.order.get)[:len(words) - needed + 1]):
-                self.by_word.setdefault(word, []).append((number, place))
-        self.prefix_words = frozenset(self.by_word)
-
-    def matches(self, line: bytes) -> dict[str, float]:
-        """The labels whose templates the line contains, with the best containment."""
-        shared = sorted(self.order.keys() & line.split(), key=self.order.get)
-        best: dict[str, float] = {}
-        seen = set()
-        for at, word in enumerate(shared):
-            for number, place in self.by_word.get(word, ()):
-                label, words, needed = self.templates[number]
-                if number in seen:
-                    continue
-                seen.add(number)
-                # This is the first shared word, so both sides offer only what stands from here on.
-                if min(len(words) - place, len(shared) - at) >= needed and (n := len(words.intersection(shared))) >= needed:
-                    best[label] = max(best.get(label, 0.0), n / len(words))
-        return best
+        self.by_word: dict[bytes, list[Template]] = {}
+        for label, text in notices:
+            if all_words := alnum_words(text.encode()):
+                words = frozenset(all_words)
+                needed = math.ceil(threshold * len(words) - 1e-9)
+                template = Template(label, words, needed, math.ceil(len(all_words) / threshold))
+                for word in sorted(words, key=lambda w: (frequency.get(w, 0), w))[:len(words) - needed + 1]:
+                    self.by_word.setdefault(word, []).append(template)
+
+    def matches(self, words: list[bytes], held: set[bytes]) -> list[tuple[int, str, float]]:
+        """(first word, label, best containment) of each notice; overlapping matches of a label are one notice."""
+        near = {t for w in self.by_word.keys() & held for t in self.by_word[w]}
+        found = sorted((t.label, *window) for t in near
+                       if len(t.words & held) >= t.needed and t.words & NAMING_WORDS <= held for window in t.windows(words))
+        notices: list[list] = []
+        for label, first, last, share in found:
+            if notices and notices[-1][0] == label and first <= notices[-1][2]:
+                notices[-1][2:] = max(last, notices[-1][2]), max(share, notices[-1][3])
+            else:
+                notices.append([label, first, last, share])
+        return sorted((first, label, share) for label, first, _, share in notices)
 
 
 def notice_word_frequency(docs: DataFrame, text: str, notices: list[tuple[str, str]]) -> dict[bytes, int]:
@@ -102,9 +153,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
                   output: str = "licenses") -> DataFrame:
     """Add a column (n_words, places, notices) that says where a text names a license.
 
-    `places` has the word number and label of each phrase, `notices` the line,
-    label and containment of each line that holds at least `threshold` of a
-    template's words.  Null and empty texts have neither.  Rows are kept.
+    `places` has the word number and label of each phrase, `notices` the first
+    line, label and containment of each passage that holds at least `threshold` of
+    a template's words, however its lines are broken.  Null and empty texts have neither.  Rows are kept.
     """
     index = NoticeIndex(notices, notice_word_frequency(docs, text, notices), threshold)
     first_words = {phrase: phrase.split()[0].encode() for phrase in phrases}
@@ -117,10 +168,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
             held = set(words)
             near = {p: label for p, label in phrases.items() if first_words[p] in held}
             lines = []
-            if not index.prefix_words.isdisjoint(held):
+            if matches := index.matches(words, held):
                 # A line break is folded to a space as well, so lines are cut first.
-                lines = [{"line": i, "label": label, "containment": share} for i, line in enumerate(data.split(b"\n"))
-                         for label, share in sorted(index.matches(line.translate(FOLD_TO_ALNUM)).items())]
+                line_ends = list(accumulate(len(alnum_words(line)) for line in data.split(b"\n")))
+                lines = [{"line": bisect(line_ends, first), "label": label, "containment": share} for first, label, share in matches]
             found.append({"n_words": len(words), "places": phrase_places(words, near) if near else [], "notices": lines})
         kinds = pa.struct([("n_words", pa.int64()),
                            ("places", pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),

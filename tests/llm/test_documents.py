@@ -129,6 +129,18 @@ def test_licenses_by_phrase_and_notice(spark):
     assert got == {0: (6, [2, 4], ["mit"]), 1: (9, [3], ["apache"]), 2: (0, [], []), 3: (0, [], []), 4: (16, [], ["mit"]), 5: (1, [], [])}
 
 
+def test_notices_across_line_breaks():
+    index = licences.NoticeIndex(licences.LICENSE_NOTICES, {}, 0.8)
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:"""
+    mit = "Permission is hereby\n# granted, free of\n# charge, to any\n# person obtaining\n# a copy"
+    other = ["Licensed under the Mozilla Public License, Version 2.0", "Licensed under the GNU Free Documentation License, version 3"]
+    for text, labels in ((bsd, ["bsd"]), (mit, ["mit"]), (f"{mit}\n{'x ' * 30}\n{bsd}\n{mit}", ["mit", "bsd", "mit"]), *((t, []) for t in other),
+                         *((text.replace(" ", "\n"), [label]) for label, text in licences.LICENSE_NOTICES)):
+        words = licences.alnum_words(text.encode())
+        assert [label for _, label, _ in index.matches(words, set(words))] == labels
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up insults among made-up words.
