@@ -1,10 +1,11 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
 Each class has continuation counts: in how many different left neighbours'
-company a word stands, summed over the class's labelled documents.  Discounted
-counts back off to counts shared by both classes, and each class's discount is
-set so that both back off equally often: an expression too rare to tell the classes
-apart then favours neither.  A text's evidence is how far its words'
+company a word stands, summed over the class's labelled documents.  The discount
+comes from how many words have a count of one and of two, so it stays below one however
+many documents there are.  Discounted counts back off to counts shared by both
+classes, equally often in both: a word too rare to tell the classes apart then
+favours neither.  A text's evidence is how far its words'
 log-likelihood under the toxic model exceeds that under the ordinary one,
 beyond a margin, per word of the text.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from edpanel.llm.words import FOLD_TO_ALNUM, mix, word_hashes
 
 BUCKET_BITS = 20
-#: Share of each class's counts that goes to the shared model.
+#: Share of each class's likelihood that comes from the shared model.
 BACKOFF = 0.4
 #: A word counts as evidence as far as its log-likelihood ratio exceeds this share of the
 #: greatest possible one, which is that of a word that only toxic texts use.
@@ -70,26 +71,22 @@ def count_continuations(labelled: DataFrame, text: str = "text", label: str = "t
     return counts.reshape(2, -1)
 
 
-def _discount(counts: np.ndarray, share: float) -> float:
-    """What to take from every count so that `share` of their sum is freed."""
-    low, high = 0.0, float(counts.max(initial=0))
-    for _ in range(60):
-        middle = (low + high) / 2
-        if np.minimum(counts, middle).sum() < share * counts.sum():
-            low = middle
-        else:
-            high = middle
-    return high
-
-
-def word_evidence(counts: np.ndarray) -> np.ndarray:
-    """By bucket, from 0 to 1: how far the toxic model's log-likelihood exceeds the ordinary one's, beyond MARGIN."""
-    greatest = np.log1p(counts.sum() / (BACKOFF * max(1.0, counts[1].sum())))
-    shared = counts.sum(0) + 1e-3
-    shared /= shared.sum()
-    likelihoods = [np.maximum(c - _discount(c, BACKOFF), 0) / max(1.0, c.sum()) + BACKOFF * shared for c in counts]
+def word_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """By word, from 0 to 1: how far the toxic model's log-likelihood exceeds the ordinary one's, beyond MARGIN.
+
+    `counts` has a row for each class, and so has `totals`: the sum of the class's counts, and how
+    many words have a count, a count of one and a count of two.
+    """
+    uses, words, once, twice = totals.T
+    discounts = once / np.maximum(1, once + 2 * twice)
+    left = uses - discounts * words
+    if left.min() <= 0:
+        return np.zeros(counts.shape[1])  # a class without any word that is used twice says nothing
+    shared = BACKOFF * np.maximum(counts.sum(0), 1e-3) / uses.sum()
+    likelihoods = (1 - BACKOFF) * np.maximum(counts - discounts[:, None], 0) / left[:, None] + shared
+    greatest = np.log1p((1 - BACKOFF) / BACKOFF * uses.sum() / left[1])
     ratio = (np.log(likelihoods[1]) - np.log(likelihoods[0])) / greatest
-    return (np.maximum(0, ratio - MARGIN) / (1 - MARGIN)).astype(np.float32)
+    return np.clip((ratio - MARGIN) / (1 - MARGIN), 0, 1)
 
 
 @dataclass(frozen=True)
@@ -134,7 +131,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     truth = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic")).hint("merge")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     kept_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLD)) == 0
-    evidence = word_evidence(count_continuations(texts.where(~kept_back).join(truth, "key")))
+    counts = count_continuations(texts.where(~kept_back).join(truth, "key"))
+    totals = np.stack([counts.sum(1), (counts > 0).sum(1), (counts == 1).sum(1), (counts == 2).sum(1)], axis=1)
+    evidence = word_evidence(counts, totals).astype(np.float32)
     model = ToxicityModel(evidence, 0.0, 0.0)
     measured = (texts.where(kept_back).join(truth.where(kept_back).hint("merge"), "key")
                 .select(_evidence("text", model).alias("evidence"), "toxic", F.xxhash64("key").alias("order"))

@@ -141,6 +141,16 @@ def test_notices_across_line_breaks():
         assert [label for _, label, _ in index.matches(words, set(words))] == labels
 
 
+def test_rare_toxic_words_count_in_any_corpus():
+    found = []
+    for size in (1, 10, 1000):
+        # Uses, words, words used once and words used twice, of ordinary and of toxic texts.
+        totals = np.array([[800_000, 100_000, 60_000, 15_000], [100_000, 30_000, 18_000, 4_000]]) * size
+        found.append(toxicity.word_evidence(np.array([[0, 0, 40, 1], [5, 1, 5, 0]]), totals).tolist())
+    assert found[0][0] > 0.7 and found[0][1:] == [0, 0, 0]
+    assert np.allclose(found, found[0])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up insults among made-up words.
