@@ -17,7 +17,7 @@ from edpanel.llm.tables import written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic; the model learns from all labelled ones."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity.toxicity_score("text", model) < TOXIC_FROM)
+    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores from models that never saw the held-out fold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", _in_fold("doc_id", 4, 2).alias("held_out"))
     model = toxicity.learn_toxicity(docs.where("not held_out"), _table(spark, folder, "labels"))
-    return (docs.select("doc_id", "held_out", toxicity.toxicity_score("text", model).alias("score"))
+    return (toxicity.score_toxicity(docs, model, output="score").select("doc_id", "held_out", "score")
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
 
 

@@ -9,23 +9,26 @@ favours neither.  A text's evidence is how far its words'
 log-likelihood under the toxic model exceeds that under the ordinary one,
 beyond a margin, per word of the text.
 
-Counts are kept by hashed word, so the model's size is fixed while the counts
-come from every labelled document.
+Counts are kept by 64-bit word hash in a table that grows with the documents, and
+the distinct words of each text are joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edpanel.llm.tables import written
 from edpanel.llm.words import FOLD_TO_ALNUM, mix, word_hashes
 
-BUCKET_BITS = 20
+#: A text's words are looked up in so many slots first; only those whose slot holds a word
+#: with evidence are joined.  More words only make that sieve coarser.
+SLOT_BITS = 22
 #: Share of each class's likelihood that comes from the shared model.
 BACKOFF = 0.4
 #: A word counts as evidence as far as its log-likelihood ratio exceeds this share of the
@@ -39,8 +42,8 @@ CALIBRATION_FOLD = 8
 CALIBRATION_TEXTS = 20_000
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _words(text: bytes | None) -> np.ndarray:
@@ -48,27 +51,35 @@ def _words(text: bytes | None) -> np.ndarray:
 
 
 def continuations(text: bytes | None) -> np.ndarray:
-    """The bucket of a word once for each different word before it (or the text's start)."""
+    """The hash of a word once for each different word before it (or the text's start)."""
     words = _words(text)
     before = np.concatenate([np.zeros(1, dtype=np.uint64), words[:-1]]) if len(words) else words
     _, first = np.unique(mix(before) + words, return_index=True)
-    return _buckets(words[first])
+    return words[first]
 
 
-def count_continuations(labelled: DataFrame, text: str = "text", label: str = "toxic") -> np.ndarray:
-    """Continuation counts (class x bucket) over all rows; the driver gets one row per bucket."""
+def count_continuations(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
+    """(word, ordinary, toxic): each word's continuation counts in both classes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            found = [continuations(t) + (int(y) << BUCKET_BITS) for y, t in zip(batch.column(0).to_pylist(), texts)]
-            buckets, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(counts, pa.int64())], ["bucket", "n"])
+            toxic = batch.column(0).to_numpy(zero_copy_only=False) > 0
+            found = [continuations(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            if found:
+                words, places = np.unique(np.concatenate(found), return_inverse=True)
+                of_toxic = np.bincount(places, np.repeat(toxic, [len(f) for f in found]), len(words)).astype(np.int64)
+                ordinary = np.bincount(places, minlength=len(words)) - of_toxic
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(ordinary), pa.array(of_toxic)],
+                                                 ["word", "ordinary", "toxic"])
 
-    rows = (labelled.select(F.col(label).cast("int"), F.col(text)).mapInArrow(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(2 << BUCKET_BITS)
-    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(2, -1)
+    return (labelled.select(F.col(label).cast("int"), F.col(text)).mapInArrow(count, "word long, ordinary long, toxic long")
+            .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def count_totals(counts: DataFrame) -> np.ndarray:
+    """What `word_evidence` needs to know of each class as a whole."""
+    row = counts.agg(*(F.coalesce(F.sum(x.cast("long")), F.lit(0)) for c in (F.col("ordinary"), F.col("toxic"))
+                       for x in (c, c > 0, c == 1, c == 2))).first()
+    return np.array(row, dtype=float).reshape(2, 4)
 
 
 def word_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -91,17 +102,11 @@ def word_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    evidence: np.ndarray
+    words: DataFrame  # (word, evidence) of the words that have evidence
+    slots: np.ndarray  # whether any of them falls into a slot, as packed bits
     slope: float
     offset: float
 
-    def text_evidence(self, text: bytes | None) -> float:
-        words = _words(text)
-        return float(self.evidence[_buckets(words)].mean()) if len(words) else 0.0
-
-    def score(self, evidence: float) -> float:
-        return float(1 / (1 + np.exp(-(self.slope * _scale(evidence) + self.offset))))
-
 
 def _scale(evidence):
     return np.log(np.asarray(evidence) + 1e-3) - np.log(1e-2)
@@ -131,23 +136,54 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     truth = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic")).hint("merge")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     kept_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLD)) == 0
-    counts = count_continuations(texts.where(~kept_back).join(truth, "key"))
-    totals = np.stack([counts.sum(1), (counts > 0).sum(1), (counts == 1).sum(1), (counts == 2).sum(1)], axis=1)
-    evidence = word_evidence(counts, totals).astype(np.float32)
-    model = ToxicityModel(evidence, 0.0, 0.0)
-    measured = (texts.where(kept_back).join(truth.where(kept_back).hint("merge"), "key")
-                .select(_evidence("text", model).alias("evidence"), "toxic", F.xxhash64("key").alias("order"))
+    counts = written(count_continuations(texts.where(~kept_back).join(truth, "key")), "toxicity-counts")
+    totals = count_totals(counts)
+    evidence = F.arrow_udf(lambda ordinary, toxic: pa.array(word_evidence(np.array([ordinary.to_numpy(), toxic.to_numpy()]), totals)),
+                           "double")("ordinary", "toxic")
+    words = written(counts.where("toxic > 0").select("word", evidence.alias("evidence")).where("evidence > 0"), "toxicity-words")
+    taken = np.zeros(1 << SLOT_BITS, dtype=bool)
+    slot = F.shiftrightunsigned("word", 64 - SLOT_BITS).cast("int")
+    taken[words.select(slot.alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
+    model = ToxicityModel(words, np.packbits(taken), *USUAL_CALIBRATION)
+    measured = (add_evidence(texts.where(kept_back).join(truth.where(kept_back).hint("merge"), "key"), model, "text", "evidence")
+                .select("evidence", "toxic", F.xxhash64("key").alias("order"))
                 .orderBy("order", "evidence").limit(CALIBRATION_TEXTS).toArrow())
     slope, offset = calibrate(measured["evidence"].to_numpy(), measured["toxic"].to_numpy())
-    return ToxicityModel(evidence, slope, offset)
-
-
-def _evidence(text: str, model: ToxicityModel) -> Column:
-    return F.arrow_udf(lambda texts: pa.array([model.text_evidence(t) for t in texts.cast(pa.binary()).to_pylist()], pa.float64()),
-                       "double")(F.col(text))
-
-
-def toxicity_score(text: str, model: ToxicityModel) -> Column:
-    """The chance (0 to 1) that a text is toxic; texts without words, null included, score lowest."""
-    return F.arrow_udf(lambda texts: pa.array([model.score(model.text_evidence(t)) for t in texts.cast(pa.binary()).to_pylist()],
-                                              pa.float64()), "double")(F.col(text))
+    return replace(model, slope=slope, offset=offset)
+
+
+def add_evidence(docs: DataFrame, model: ToxicityModel, text: str, output: str) -> DataFrame:
+    """Add a column with the mean evidence of a text's words; it is 0 for texts without words."""
+    slots = model.slots
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        sizes, found, shares = [0], [], []
+        for data in texts.cast(pa.binary()).to_pylist():
+            words = _words(data)
+            at = _slots(words)
+            near, uses = np.unique(words[(slots[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)], return_counts=True)
+            found.append(near.view(np.int64))
+            shares.append(uses / max(1, len(words)))
+            sizes.append(sizes[-1] + len(near))
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found])),
+                                            pa.array(np.concatenate([np.zeros(0), *shares]))], ["word", "share"])
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pairs)
+
+    # Equal texts have equal evidence, so they are told apart by two hashes and looked up once.
+    same_text = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    near = F.explode(F.arrow_udf(look_up, "array<struct<word:bigint,share:double>>")(F.col(text)))
+    # Words and texts grow alike, so neither side is broadcast at any size.
+    found = (docs.select(same_text.alias("same"), near.alias("near")).select("same", "near.word", "near.share").distinct()
+             .join(model.words.hint("merge"), "word").groupBy(F.col("same").alias("found"))
+             .agg(F.sum(F.col("share") * F.col("evidence")).alias("sum")))
+    return (docs.withColumn(output, same_text).join(found.hint("merge"), F.col(output) == F.col("found"), "left")
+            .withColumn(output, F.coalesce("sum", F.lit(0.0))).drop("found", "sum"))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
+    """Add a column with the chance (0 to 1) that a text is toxic.
+
+    Texts without words, null included, score lowest.  Rows, repeated ones included, are kept.
+    """
+    scaled = F.log(F.col(output) + 1e-3) - float(np.log(1e-2))
+    return add_evidence(docs, model, text, output).withColumn(output, 1 / (1 + F.exp(-(model.slope * scaled + model.offset))))

@@ -161,11 +161,21 @@ def test_toxicity_on_held_out_texts(spark):
     docs = spark.createDataFrame([r[:2] for r in rows] + [(None, "x"), (5000, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows[:800]] + [(1, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.learn_toxicity(docs, labels)
-    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score("text", model).alias("s")).collect()}
+    scores = {r.doc_id: r.s for r in toxicity.score_toxicity(docs, model, output="s").collect()}
     right = [(scores[i] >= 0.3) == bool(y) for i, _, y in rows[800:]]
     assert np.mean(right) > 0.97 and scores[5000] == min(scores.values())
 
 
+def test_toxic_words_keep_their_own_counts(spark):
+    # Made-up insults, each used in few texts, among more different words than a table of fixed size could tell apart.
+    rows = [(i, " ".join([f"w{i // 2}x{j}" for j in range(2000)] + [f"zork{i // 20 % 10}"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(800)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(8)
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    asked = spark.createDataFrame([(i, f"zork{i}") for i in range(10)] * 2 + [(10, "w1x1"), (11, None)], "n int, text string")
+    found = toxicity.add_evidence(asked, model, "text", "e").collect()
+    assert len(found) == 22 and all((r.e > 0.5) == (r.n < 10) for r in found)
+
+
 def test_languages_of_held_out_texts(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.01/documents.parquet"
     docs = spark.read.parquet(folder).select("doc_id", "text", "lang").where("lang is not null and text is not null")
@@ -182,6 +192,6 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeated_passages(none).count() == 0
     assert licences.scan_licenses(none).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert none.select(toxicity.toxicity_score("text", toxicity.learn_toxicity(none, labels))).count() == 0
+    assert toxicity.score_toxicity(none, toxicity.learn_toxicity(none, labels)).count() == 0
     languages = none.withColumn("lang", F.lit(None).cast("string"))
     assert none.select(language_id.identify_language("text", language_id.learn_languages(languages))).count() == 0
