@@ -37,7 +37,7 @@ MARGIN = 0.7
 #: Slope and offset of the calibration where labels are too few to tell, and the weight of that.
 USUAL_CALIBRATION = (4.0, 1.0)
 USUAL_WEIGHT = 0.1
-#: One labelled document in so many is kept for calibration, up to CALIBRATION_TEXTS.
+#: One labelled document in so many is kept for calibration, or fewer if that makes more than about CALIBRATION_TEXTS.
 CALIBRATION_FOLD = 8
 CALIBRATION_TEXTS = 20_000
 
@@ -125,9 +125,14 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
                key=lambda found: loss(*found))
 
 
+def calibration_fold(labelled: int) -> int:
+    """One in how many of so many labelled documents calibrates; all others are counted."""
+    return max(CALIBRATION_FOLD, -(-labelled // CALIBRATION_TEXTS))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic") -> ToxicityModel:
-    """Count over every labelled document, and calibrate on a bounded sample kept out of the counts.
+    """Count over the labelled documents, and calibrate on a bounded sample of them kept out of the counts.
 
     Rows of `labels` without a label are ignored; a key with several labels is
     toxic if one of them says so.  Without toxic labelled texts every text scores low.
@@ -135,7 +140,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     # Labels grow with the documents, so they are never broadcast, however few there are.
     truth = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic")).hint("merge")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
-    kept_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLD)) == 0
+    kept_back = F.pmod(F.xxhash64("key"), F.lit(calibration_fold(truth.count()))) == 0
     counts = written(count_continuations(texts.where(~kept_back).join(truth, "key")), "toxicity-counts")
     totals = count_totals(counts)
     evidence = F.arrow_udf(lambda ordinary, toxic: pa.array(word_evidence(np.array([ordinary.to_numpy(), toxic.to_numpy()]), totals)),
@@ -146,8 +151,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     taken[words.select(slot.alias("slot")).distinct().toArrow().column(0).to_numpy()] = True
     model = ToxicityModel(words, np.packbits(taken), *USUAL_CALIBRATION)
     measured = (add_evidence(texts.where(kept_back).join(truth.where(kept_back).hint("merge"), "key"), model, "text", "evidence")
-                .select("evidence", "toxic", F.xxhash64("key").alias("order"))
-                .orderBy("order", "evidence").limit(CALIBRATION_TEXTS).toArrow())
+                .select("evidence", "toxic").toArrow())
     slope, offset = calibrate(measured["evidence"].to_numpy(), measured["toxic"].to_numpy())
     return replace(model, slope=slope, offset=offset)
 

@@ -151,6 +151,16 @@ def test_rare_toxic_words_count_in_any_corpus():
     assert np.allclose(found, found[0])
 
 
+def test_calibration_leaves_all_other_labelled_texts_to_the_counts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CALIBRATION_TEXTS", 20)
+    counted = []
+    count = toxicity.count_continuations
+    monkeypatch.setattr(toxicity, "count_continuations", lambda labelled: counted.append(labelled.count()) or count(labelled))
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert 960 <= counted[0] < 1000
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     # Made-up insults among made-up words.
