@@ -16,11 +16,15 @@ from edpanel.llm import (
     licences,
     near_duplicates,
     repeated_passages,
+    repetitions,
+    token_alignment,
     toxicity,
+    url_lists,
     vector_search,
 )
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -126,3 +130,34 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
                     F.array_join(licences.license_labels(F.col("l")), ",").alias("labels"),
                     F.when(F.size("l.places") > 0, 1.0).otherwise(F.coalesce(
                         F.array_max(F.transform("l.notices", lambda n: n["containment"])), F.lit(0.0))).alias("score")))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, vocabulary_path(), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    digested = aligned.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, _digest(F.col("groups"))).otherwise("")).drop("groups")
+    return token_alignment.weigh_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+#: Sites and folders whose pages are blocked or allowed.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is blocked or allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_lists.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def repetitive_texts(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text (doc_id, text), the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("r.runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("r.runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (docs.select("doc_id", repetitions.find_repetitions("text").alias("r"))
+            .select("doc_id", F.size("r.runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                    _digest(F.array_join(lines, "")).alias("runs_sha256"), _digest(F.col("r.collapsed")).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"),
+                    (-F.col("longest.col3")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))

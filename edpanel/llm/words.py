@@ -7,6 +7,7 @@ never white space or punctuation here, and lower-casing touches A-Z only.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 
@@ -54,16 +55,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the spans of `codes` (bytes) between places; equal spans hash alike anywhere."""
+    up, down = powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODE[codes] * up[:-1], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def _piece_hashes(data: bytes) -> np.ndarray:
     codes = np.frombuffer(data, dtype=np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
     if not len(edges):
         return np.zeros(0, dtype=np.uint64)
-    starts, ends = edges[::2], edges[1::2]
-    up, down = powers(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODE[codes] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return span_hashes(codes)(edges[::2], edges[1::2])
 
 
 def word_hashes(data: bytes) -> np.ndarray:
