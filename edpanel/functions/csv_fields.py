@@ -35,8 +35,10 @@ CSV_OPTIONS = {
 }
 
 
-#: The CSV parser stops with an error beyond 20,480 fields, so lines with more commas don't reach it.
+#: The CSV parser stops with an error beyond 20,480 fields, so lines with more commas are cut after their 23rd field.
 MOST_COMMAS = 20_000
+#: 23 fields, where two quotes in a row have been masked: what stands between quotes may hold commas.
+_FIELDS = r'(?:(?:[^",]*+"[^"]*+")*+[^",]*+(?:,|\z)){1,%d}+' % (len(RAW_FIELDS) + 1)
 
 
 def _col(c: Column | str) -> Column:
@@ -53,11 +55,13 @@ def split_line(line: Column | str) -> Column:
     """A struct of the 22 positional string fields plus a wrong-count flag field.
 
     ``result[CORRUPT_FIELD]`` is non-null exactly when the line does not have
-    22 fields.  A line with more than MOST_COMMAS commas is flagged unread.
+    22 fields.
     """
     text = _col(line)
     commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
-    readable = F.when(commas > MOST_COMMAS, F.lit(",")).otherwise(text)
+    masked = F.replace(text, F.lit('""'), F.lit("__"))
+    first = F.substring(text, F.lit(1), F.length(F.regexp_extract(masked, _FIELDS, 0)))
+    readable = F.when(commas > MOST_COMMAS, first).otherwise(text)
     return F.from_csv(readable, SPLIT_SCHEMA.simpleString(), CSV_OPTIONS)
 
 

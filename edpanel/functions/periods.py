@@ -7,6 +7,8 @@ code generation.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def _col(c: Column | str) -> Column:
 
 def month_digits(name: Column | str) -> Column:
     """``01``-``12`` for a full English month name in any case, else null."""
-    upper = F.upper(_col(name))
+    # Only a-z is folded: upper-casing in Unicode would turn some other letters into these.
+    upper = F.translate(_col(name), string.ascii_lowercase, string.ascii_uppercase)
     case = None
     for i, month in enumerate(MONTH_NAMES):
         cond, digits = upper == F.lit(month.upper()), F.lit(f"{i + 1:02d}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edpanel.plans import download, fetching, lookups, models
+from edpanel.plans import changes, download, fetching, lookups, models
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
 from edpanel.plans import refresh, trends
@@ -277,6 +277,25 @@ def most_requested_codes(spark: SparkSession, folder: str) -> DataFrame:
                                         src.org_register(spark, folder))
 
 
+def misspelt_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.misspelt_codes(src.code_lookups(spark, folder), src.org_register(spark, folder))
+
+
+def organisation_successors(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.organisation_successors(src.monthly_facts(spark, folder), src.org_register(spark, folder))
+
+
+def trend_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.trend_level_shifts(src.monthly_facts(spark, folder))
+
+
+def refresh_and_chart(spark: SparkSession, folder: str, code: str = DEFAULT_CODE) -> DataFrame:
+    """The data of the four trend charts from tables refreshed with the release lines."""
+    store = _seeded_store(spark, folder, "refresh-and-chart")
+    refresh.refresh(src.release_lines(spark, folder), store)
+    return trends.trend_charts(store.facts(spark), store.organisations(spark), code)
+
+
 def answer_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.answer_trend_requests(src.code_lookups(spark, folder), src.org_register(spark, folder),
                                          src.monthly_facts(spark, folder))
@@ -332,11 +351,6 @@ def download_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
     return download.attempt_log(_recorded_tries(spark, folder), src.read_table(spark, folder, src.FETCH_LOG))
 
 
-def fetch_releases(spark: SparkSession, folder: str) -> DataFrame:
-    """Each release address with its final status and, on success, its body."""
-    return download.final_answers(_recorded_tries(spark, folder))
-
-
 def download_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after downloading every month's release into the stored tables."""
     work = new_work_dir(spark, "download")

@@ -8,7 +8,9 @@ splits when a code is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edpanel.functions.measures import emergency_total
@@ -45,6 +47,34 @@ def invalid_lookup_codes(lookups: DataFrame, orgs: DataFrame) -> DataFrame:
             .select("code_text", "lookups", F.col("_code").alias("suggestion")))
 
 
+def _without_one(text: str) -> Column:
+    """The text itself and every text that is left when one of its characters is deleted."""
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    shorter = F.transform(places, lambda i: F.concat(F.substring(F.col(text), F.lit(1), i - 1), F.substring(F.col(text), i + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), shorter))
+
+
+def misspelt_codes(lookups: DataFrame, orgs: DataFrame) -> DataFrame:
+    """For each typed text that is no code, all codes within one inserted, deleted or replaced character.
+
+    Outer spaces and the case of a-z are ignored.  Two texts that near share the text itself
+    or one with a character less, so those are joined, and the pairs found are measured.
+    Texts longer than any code by more than a character aren't taken apart.
+    """
+    def compared(text: Column) -> Column:
+        return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+    codes = orgs.select(ENTITY, compared(F.col(ENTITY)).alias("code")).where(F.col(ENTITY).isNotNull())
+    longest = codes.agg(F.coalesce(F.max(F.length("code")), F.lit(0))).first()[0]
+    invalid = (lookups.where(F.col("code_text").isNotNull()).groupBy("code_text").agg(F.count(F.lit(1)).alias("lookups"))
+               .join(_known_codes(orgs), "code_text", "left_anti")
+               .withColumn("typed", compared(F.col("code_text"))).where(F.length("typed") <= longest + 1))
+    near = (invalid.withColumn("part", F.explode(_without_one("typed")))
+            .join(codes.withColumn("part", F.explode(_without_one("code"))), "part")
+            .select("code_text", ENTITY, F.levenshtein("typed", "code").alias("edits"), "lookups"))
+    return near.where("edits <= 1").distinct()
+
+
 def most_requested_codes(lookups: DataFrame, orgs: DataFrame, n: int = 10) -> DataFrame:
     """The n organisations asked for most often, split by trend type.
 
@@ -128,3 +158,15 @@ SELECT CAST(row_number() OVER (ORDER BY lookups DESC, OrgCode) AS INTEGER) AS ra
        OrgCode, lookups, long_wait, emergency
 FROM c QUALIFY rank <= 10
 """
+
+MISSPELT_CODES_SQL = """
+WITH invalid AS (
+  SELECT code_text, count(*) AS lookups FROM code_lookups l
+  WHERE NOT EXISTS (SELECT 1 FROM org_register o WHERE o.OrgCode = l.code_text) GROUP BY code_text),
+pairs AS (
+  SELECT code_text, OrgCode, lookups,
+         levenshtein(translate(trim(code_text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                     translate(trim(OrgCode, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'))::INT AS edits
+  FROM invalid, org_register)
+SELECT code_text, OrgCode, edits, lookups FROM pairs WHERE edits <= 1
+"""

@@ -26,6 +26,8 @@ one batch, and refreshing again with the same lines changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +96,14 @@ def new_facts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_staged(staged: DataFrame, store: PanelStore, period_from: str | None = None,
-                 period_to: str | None = None, months: list[str] | None = None) -> None:
+                 period_to: str | None = None, months: list[str] | None = None,
+                 on_new_facts: Callable[[DataFrame], None] | None = None) -> None:
     """Append what a staged batch adds: rejects, then organisations, then facts.
 
     Each append anti-joins against the table as listed when the step starts,
     so the step reads a fixed snapshot and a repeated step adds nothing.
     ``months`` (the accepted months of the batch) is looked up when not given.
+    ``on_new_facts`` gets the new facts before they are appended.
     """
     spark = staged.sparkSession
     store.append_rejects(new_rejects(staged, store.rejects(spark)))
@@ -108,7 +112,10 @@ def merge_staged(staged: DataFrame, store: PanelStore, period_from: str | None =
     if months is None:
         months = [r[0] for r in accepted.select(PERIOD).distinct().collect()]
     stored_facts = store.facts(spark).where(F.col(PERIOD).isin(months))
-    store.append_facts(new_facts(accepted, stored_facts))
+    added = new_facts(accepted, stored_facts)
+    if on_new_facts:
+        on_new_facts(added)
+    store.append_facts(added)
 
 
 def refresh(lines: DataFrame, store: PanelStore, work_dir: str | None = None,

@@ -64,6 +64,25 @@ def org_emergency_trend(facts: DataFrame, code: str) -> DataFrame:
             .orderBy(PERIOD))
 
 
+def trend_charts(facts: DataFrame, orgs: DataFrame, code: str, n: int = 5) -> DataFrame:
+    """The data of all four charts: (chart, rank, OrgCode, OrgName, Period, value).
+
+    A code that is no organisation's has no chart of its own.
+    """
+    def chart(name: str, rows: DataFrame, value: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("chart"), "rank", ENTITY, "OrgName", PERIOD, F.col(value).cast("bigint").alias("value"))
+
+    def own(rows: DataFrame) -> DataFrame:
+        named = orgs.where(F.col(ENTITY) == F.lit(code)).select(ENTITY, "OrgName")
+        return rows.withColumn(ENTITY, F.lit(code)).withColumn("rank", F.lit(None).cast("int")).join(F.broadcast(named), ENTITY)
+
+    return (chart("top_long_waits", top_long_wait_trends(facts, orgs, n), LONG_WAIT)
+            .unionAll(chart("top_emergencies", top_emergency_trends(facts, orgs, n), "EmergencySum"))
+            .unionAll(chart("org_long_waits", own(org_long_wait_trend(facts, code)), LONG_WAIT))
+            .unionAll(chart("org_emergencies", own(org_emergency_trend(facts, code)), "EmergencySum"))
+            .orderBy("chart", "rank", PERIOD))
+
+
 TOP_EMERGENCY_TRENDS_SQL = """
 WITH months AS (SELECT count(DISTINCT Period) AS n FROM monthly_facts),
 cohort AS (

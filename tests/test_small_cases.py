@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edpanel.functions.measures import to_count
 from edpanel.functions.periods import normalise_period
 from edpanel.operators.cohort import always_positive_cohort, complete_cohort
-from edpanel.operators.parse import parse_releases, refresh_rejects
+from edpanel.operators.parse import classify_lines, parse_releases, refresh_rejects
 from edpanel.plans import panel_reports, release_audits, trends
 from edpanel.plans.refresh import refresh
 from edpanel.schema import FACT_SCHEMA, MEASURES, RELEASE_LINE_SCHEMA
@@ -214,3 +214,20 @@ def test_store_integrity_counts_each_violation(spark):
     assert {r.check: r.violations for r in found.collect()} == {
         "duplicate_fact_keys": 1, "orphan_facts": 1, "bad_period": 1, "duplicate_org_codes": 1,
         "null_measures": 1, "negative_measures": 1}
+
+
+def test_lines_with_very_many_commas(spark):
+    # Made-up lines: names and rests longer than the CSV parser's limit of fields.
+    head, counts = "EDSIT-May-2021,R00,P,", "," + ",".join(["1"] * 18)
+    long_name = '"' + "a,"'""x,' * 15_000 + '"'
+    texts = [head + long_name + counts, head + long_name + counts + ",9", "TOTAL" + "," * 30_000, "EDSIT-May-2021" + "," * 30_000]
+    lines = spark.createDataFrame([("f.csv", i + 2, dt.datetime(2021, 6, 1), t) for i, t in enumerate(texts)], RELEASE_LINE_SCHEMA)
+    found = classify_lines(lines).orderBy("line_no").select("outcome", "reason", "fields.PeriodLabel", F.length("fields.OrgName"), "fields.Other").collect()
+    assert [tuple(r) for r in found] == [("accepted", None, "EDSIT-May-2021", 75_000, "1"), ("rejected", "field_count", "EDSIT-May-2021", 75_000, "1"),
+                                         ("total", None, "TOTAL", None, None), ("rejected", "field_count", "EDSIT-May-2021", None, None)]
+
+
+def test_month_names_are_ascii(spark):
+    labels = ["X-Aprıl-2021", "X-AUGUſT-2021", "X-aPRIL-2021"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, label string")
+    assert [r[0] for r in df.orderBy("i").select(normalise_period("label")).collect()] == [None, None, "2021-04"]
