@@ -58,13 +58,28 @@ class LanguageModel:
         return self.labels[best], float(chances[best] / chances.sum())
 
 
-def fit(counts: np.ndarray, labels: list[str], width: int = 16, epochs: int = 30, rate: float = 4.0,
+def used_buckets(data: bytes) -> bytes:
+    """The buckets that a text uses and how often, as two rows of int32."""
+    counts = gram_counts(data)
+    used = np.flatnonzero(counts)
+    return np.stack([used, counts[used]]).astype(np.int32).tobytes()
+
+
+def fit(texts: list[bytes], labels: list[str], width: int = 16, epochs: int = 30, rate: float = 4.0,
         rejected: float = 0.01, seed: int = 7) -> LanguageModel:
-    """Train on rows of bucket counts; a fifth of them calibrates temperature and rejection."""
+    """Train on texts given by `used_buckets`; a fifth of them calibrates temperature and rejection."""
     names = tuple(sorted(set(labels)))
     if not names:
         return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS, 1)), np.zeros(1), 0.0)
-    shares = (counts / np.maximum(1, counts.sum(1, keepdims=True))).astype(np.float32)
+
+    def shares(chosen: np.ndarray) -> np.ndarray:
+        """Each chosen text's share of grams by bucket."""
+        found = np.zeros((len(chosen), BUCKETS), np.float32)
+        for row, text in zip(found, chosen.tolist()):
+            used, counts = np.frombuffer(texts[text], np.int32).reshape(2, -1)
+            row[used] = counts / max(1, counts.sum())
+        return found
+
     truth = np.array([names.index(label) for label in labels])
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(truth))
@@ -75,7 +90,7 @@ def fit(counts: np.ndarray, labels: list[str], width: int = 16, epochs: int = 30
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            x = shares[batch] * scale
+            x = shares(batch) * scale
             hidden = x @ embed
             logits = hidden @ layer + bias
             error = np.exp(logits - logits.max(1, keepdims=True))
@@ -88,7 +103,7 @@ def fit(counts: np.ndarray, labels: list[str], width: int = 16, epochs: int = 30
             embed -= step * (x.T @ back)
     table = scale * (embed @ layer).astype(np.float64)
     held = kept_back if len(kept_back) else train
-    logits = shares[held] @ table + bias
+    logits = np.concatenate([shares(part) @ table for part in np.array_split(held, len(held) // 32 + 1)]) + bias
 
     def chances(temperature: float) -> np.ndarray:
         e = np.exp((logits - logits.max(1, keepdims=True)) / temperature)
@@ -104,7 +119,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     limit: int = SAMPLE_TEXTS) -> LanguageModel:
     """Fit a model on at most `limit` rows with a language and a letter, chosen by a hash of the key.
 
-    The driver gets bucket counts, whose size doesn't depend on the texts'.
+    The driver gets the buckets that each text uses, at most BUCKETS of them.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("lang is not null and text is not null")
@@ -112,14 +127,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     last = chosen.agg(F.max("order")).first()[0]
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([gram_counts(t).astype(np.float32).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([used_buckets(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     sample = (rows.where(F.xxhash64("key") <= F.lit(last)).where(F.col("text").rlike(r"\p{L}"))
               .limit(limit).select("lang", F.arrow_udf(count, "binary")("text").alias("counts")).toArrow())
     # The order in which rows arrive must not change the model.
     found = sorted(zip(sample["lang"].to_pylist(), sample["counts"].to_pylist()))
-    counts = np.frombuffer(b"".join(c for _, c in found), dtype=np.float32).reshape(-1, BUCKETS)
-    return fit(counts, [lang for lang, _ in found])
+    return fit([counts for _, counts in found], [lang for lang, _ in found])
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
