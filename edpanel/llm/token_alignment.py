@@ -13,9 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,23 +28,34 @@ from pyspark.sql.types import StructField, StructType
 from edpanel.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, byte_alphabet
 from edpanel.llm.tables import free_name, join_counted, written
 
-#: Windows that a process remembers, and the most tokens of one.
-MEMO_WINDOWS = 50_000
-MEMO_TOKENS = 40
+#: Bytes of window alignments that a process remembers, about; beyond that it starts anew.
+MEMO_BYTES = 24 << 20
+#: In groups with more links than this, repeated ids are counted before they are paired.
+LARGE_GROUP = 1 << 10
 #: Longer texts are tokenised part by part, cut between words where neither tokenizer can join them.
 PART_CHARS = 1 << 18
 #: Bytes of text after which a batch of results is handed on.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _WORD_GAP = re.compile("(?<=[a-zA-Z]) (?=[a-zA-Z])")
 ALIGNED = "n_a long, n_b long, n_groups long, links array<struct<pair:bigint,times:bigint>>, groups string"
 
 
-@dataclass(frozen=True, eq=False, slots=True)
+@dataclass(frozen=True, slots=True)
 class Window:
-    groups: str
+    groups: str  # each followed by a semicolon
     n_groups: int
-    links: tuple[tuple[int, int], ...]  # pair number, and how many links have that pair
+    links: bytes  # pairs of ids as numbers (int64); a pair may come again
+    times: bytes  # how many links each of them stands for
+
+
+def _counted_ids(ids: np.ndarray, sizes: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids with how often they occur, and how many each group has; repeated ids are joined in large groups only."""
+    if not large.any():
+        return ids, np.ones(len(ids), np.int64), sizes
+    groups = np.split(ids, np.cumsum(sizes)[:-1])
+    counted = [np.unique(g, return_counts=True) if is_large else (g, np.ones(len(g), np.int64)) for g, is_large in zip(groups, large)]
+    return *(np.concatenate(part) for part in zip(*counted)), np.array([len(g) for g, _ in counted])
 
 
 class Aligner:
@@ -67,55 +76,57 @@ class Aligner:
             self.sizes_a[i], self.spaced_a[i] = len(token), token.startswith(b" ")
         self.sizes_b = np.array([len(p) for p in self.piece_bytes])
         self.spaced_b = np.array([p.startswith(b" ") for p in self.piece_bytes])
-        self.lengths = self.sizes_a.tolist(), self.sizes_b.tolist()
+        count = max(len(self.sizes_a), len(self.sizes_b))
+        self.comma, self.bar, self.semicolon = (np.array([f"{i}{mark}" for i in range(count)], dtype=object) for mark in ",|;")
         self.known: dict[tuple[bytes, bytes], Window] = {}
+        self.known_bytes = 0
         self.byte_model = byte_model
 
-    def align_window(self, a: Sequence[int], b: Sequence[int]) -> Window:
-        """Groups and links of tokens that cover the same bytes."""
-        groups, links = [], Counter()
-        size_a, size_b = self.lengths
-        i = j = 0
-        while i < len(a):
-            first_a, first_b = i, j
-            end_a, end_b = size_a[a[i]], size_b[b[j]]
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + size_a[a[i]], i + 1
-                else:
-                    end_b, j = end_b + size_b[b[j]], j + 1
-            own, other = a[first_a:i], b[first_b:j]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            others = Counter(other).items()
-            for x, x_times in Counter(own).items():
-                for y, y_times in others:
-                    links[x << 32 | y] += x_times * y_times
-        return Window(";".join(groups), len(groups), tuple(links.items()))
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> Iterator[Window]:
-        """The windows of two token sequences over the same bytes."""
+    def align_windows(self, windows: list[tuple[bytes, bytes]]) -> Iterator[Window]:
+        """Groups and links of windows, given as the ids (int32) of both sides, all worked out together."""
+        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*windows))
+        # Both sides of every window cover the same bytes, so ends can be compared across the whole row of windows.
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        is_end = np.zeros((2, int(ends_a[-1]) + 1), dtype=bool)
+        is_end[0, ends_a], is_end[1, ends_b] = True, True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]
+        until_a, until_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # by group
+        n_a, n_b = np.diff(until_a, prepend=0), np.diff(until_b, prepend=0)
+
+        listed = np.empty(len(a) + len(b), dtype=object)
+        listed[np.arange(len(a)) + np.repeat(until_b - n_b, n_a)] = np.where(last_a, self.bar[a], self.comma[a])
+        listed[np.arange(len(b)) + np.repeat(until_a, n_b)] = np.where(last_b, self.semicolon[b], self.comma[b])
+        listed = listed.tolist()
+
+        large = n_a * n_b > LARGE_GROUP
+        ids_a, times_a, n_a = _counted_ids(a, n_a, large)
+        ids_b, times_b, n_b = _counted_ids(b, n_b, large)
+        n_links = n_a * n_b
+        link_ends = np.cumsum(n_links)
+        place, width = np.arange(link_ends[-1]) - np.repeat(link_ends - n_links, n_links), np.repeat(n_b, n_links)
+        x = np.repeat(np.cumsum(n_a) - n_a, n_links) + place // width
+        y = np.repeat(np.cumsum(n_b) - n_b, n_links) + place % width
+        links, times = (ids_a[x] << 32 | ids_b[y]).tobytes(), (times_a[x] * times_b[y]).tobytes()
+
+        ends = np.cumsum([[len(own) // 4, len(other) // 4] for own, other in windows], axis=0)
+        groups = np.searchsorted(until_a, ends[:, 0], side="right")
+        first = first_group = first_link = 0
+        for end, group, link in zip(ends.sum(1).tolist(), groups.tolist(), (8 * link_ends[groups - 1]).tolist()):
+            yield Window("".join(listed[first:end]), group - first_group, links[first_link:link], times[first_link:link])
+            first, first_group, first_link = end, group, link
+
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """The ids of both sides between anchors: places where a token of each side begins with a space."""
         starts_a, starts_b = np.cumsum(self.sizes_a[a]) - self.sizes_a[a], np.cumsum(self.sizes_b[b]) - self.sizes_b[b]
         spaced_a, spaced_b = np.flatnonzero(self.spaced_a[a]), np.flatnonzero(self.spaced_b[b])
-        # An anchor is a place where a token of each side begins with a space, so both sides end before it.
         marked = np.zeros(int(max(starts_a[-1], starts_b[-1])) + 1, dtype=bool)
         marked[starts_a[spaced_a]] = True
         cuts_b = spaced_b[marked[starts_b[spaced_b]]]
         cuts_a = np.searchsorted(starts_a, starts_b[cuts_b])
-        if not len(cuts_b) or cuts_b[0]:
-            cuts_a, cuts_b = np.append(0, cuts_a), np.append(0, cuts_b)
+        # Text begins with a space on both sides, so the first cut is at 0.
         whole_a, whole_b = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
         at_a, at_b = (4 * np.append(cuts_a, len(a))).tolist(), (4 * np.append(cuts_b, len(b))).tolist()
-        find = self.known.get
-        for i in range(len(at_a) - 1):
-            ids = whole_a[at_a[i]:at_a[i + 1]], whole_b[at_b[i]:at_b[i + 1]]
-            if (window := find(ids)) is None:
-                window = self.align_window(array("i", ids[0]), array("i", ids[1]))
-                if len(ids[0]) + len(ids[1]) <= 4 * MEMO_TOKENS:
-                    if len(self.known) >= MEMO_WINDOWS:
-                        self.known.clear()
-                    self.known[ids] = window
-            yield window
+        return [(whole_a[i:j], whole_b[k:m]) for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
 
     def _byte_tokens(self, text: str) -> np.ndarray:
         try:
@@ -139,18 +150,27 @@ class Aligner:
             start = gap.end() if gap else len(text)
         return parts
 
-    def align(self, text: str) -> tuple[int, int, int, dict[int, int], str]:
-        """Numbers of tokens and groups, how many links each pair has, and the groups as text."""
-        met: list[Window] = []
-        n_a = n_b = 0
-        for a, b in self.tokens(text):
-            n_a, n_b = n_a + len(a), n_b + len(b)
-            met += self.windows(a, b)
-        links: dict[int, int] = {}
-        for window, times in Counter(met).items():
-            for pair, n in window.links:
-                links[pair] = links.get(pair, 0) + n * times
-        return n_a, n_b, sum(w.n_groups for w in met), links, ";".join(w.groups for w in met)
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray, str]]:
+        """For each text its numbers of tokens and groups, its distinct links with their times, and its groups."""
+        if self.known_bytes > MEMO_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
+        counts, rows = [], []
+        for text in texts:
+            parts = self.tokens(text)
+            counts.append((sum(len(a) for a, _ in parts), sum(len(b) for _, b in parts)))
+            rows.append([window for part in parts for window in self.windows(*part)])
+        new = list(dict.fromkeys(ids for row in rows for ids in row if ids not in self.known))
+        if new:
+            for ids, window in zip(new, self.align_windows(new)):
+                self.known[ids] = window
+                self.known_bytes += 400 + len(window.groups) + 2 * len(window.links)
+        for (n_a, n_b), row in zip(counts, rows):
+            met = [self.known[ids] for ids in row]
+            links, places = np.unique(np.frombuffer(b"".join([w.links for w in met]), np.int64), return_inverse=True)
+            times = np.zeros(len(links), np.int64)
+            np.add.at(times, places, np.frombuffer(b"".join([w.times for w in met]), np.int64))
+            yield n_a, n_b, sum([w.n_groups for w in met]), links, times, "".join([w.groups for w in met])[:-1]
 
 
 _loaded: dict[int, Aligner] = {}
@@ -165,17 +185,11 @@ def _aligner(byte_model: str, piece_model: bytes, digest: int) -> Aligner:
 
 
 def _aligned_batch(aligner: Aligner, keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    counts, pairs, times, ends, groups = [], array("q"), array("q"), [0], []
-    for text in texts:
-        n_a, n_b, n_groups, links, listed = aligner.align(text.as_py() or "")
-        counts.append((n_a, n_b, n_groups))
-        pairs.extend(links.keys())
-        times.extend(links.values())
-        ends.append(len(pairs))
-        groups.append(listed)
-    links = pa.StructArray.from_arrays([pa.array(pairs, pa.int64()), pa.array(times, pa.int64())], ["pair", "times"])
+    *counts, pairs, times, groups = zip(*aligner.align([text or "" for text in texts.to_pylist()]))
+    links = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))], ["pair", "times"])
+    ends = np.cumsum([0, *map(len, pairs)])
     return pa.RecordBatch.from_arrays(
-        [keys, *(pa.array(c, pa.int64()) for c in zip(*counts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links), pa.array(groups, pa.string())],
+        [keys, *(pa.array(c, pa.int64()) for c in counts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links), pa.array(groups, pa.string())],
         ["key", "n_a", "n_b", "n_groups", "links", "groups"])
 
 

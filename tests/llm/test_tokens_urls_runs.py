@@ -69,10 +69,12 @@ def test_long_texts_are_tokenised_like_short_ones(monkeypatch):
     with open(jobs.vocabulary_path(), encoding="utf-8") as a, open(PIECES, "rb") as b:
         aligner = token_alignment.Aligner(a.read(), b.read())
     text = " ".join(_texts()[3].split(" ") * 20)
-    whole = aligner.align(text)
+    whole = repr(list(aligner.align([text, "a"])))
     monkeypatch.setattr(token_alignment, "PART_CHARS", 50)
-    assert aligner.align(text) == whole
-    n_a, n_b, n_groups, _, groups = aligner.align("a" + "\n \t" * 300_000)
+    monkeypatch.setattr(token_alignment, "MEMO_BYTES", 0)
+    monkeypatch.setattr(token_alignment, "LARGE_GROUP", 2)
+    assert repr(list(aligner.align([text, "a"]))) == whole == repr(list(aligner.align([text, "a"])))
+    [(n_a, n_b, n_groups, _, _, groups)] = aligner.align(["a" + "\n \t" * 300_000])
     assert n_a == n_groups == 900_001 and groups.startswith("257|")
 
 
