@@ -44,21 +44,22 @@ def byte_alphabet() -> dict[str, int]:
 class _Pieces(dict):
     """Encoded ids, as int32 bytes, of the pieces that a process has met."""
 
-    def __init__(self, encode_piece):
+    def __init__(self, encode_piece, entries: int):
         super().__init__()
         self.encode_piece = encode_piece
+        self.entries = entries
 
     def __missing__(self, piece: str) -> bytes:
         found = self.encode_piece(piece)
         if len(piece) <= CACHED_CHARS:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.entries:
                 self.clear()
             self[piece] = found
         return found
 
 
 class BytePairCodec:
-    def __init__(self, model_json: str):
+    def __init__(self, model_json: str, cache_entries: int = CACHE_ENTRIES):
         model = json.loads(model_json)
         alphabet = byte_alphabet()
         ids = {bytes(alphabet[c] for c in token): i for token, i in model["model"]["vocab"].items()}
@@ -77,7 +78,7 @@ class BytePairCodec:
         self.lookahead = max(map(len, ids))
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")") if self.specials else None
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = _Pieces(self._encode_piece)
+        self.pieces = _Pieces(self._encode_piece, cache_entries)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -161,11 +162,11 @@ class BytePairCodec:
 _loaded: dict[str, BytePairCodec] = {}
 
 
-def _codec(model_json: str, digest: str) -> BytePairCodec:
+def _codec(model_json: str, digest: str, cache_entries: int) -> BytePairCodec:
     """The codec that this process keeps between tasks; one at a time."""
-    if digest not in _loaded:
+    if digest not in _loaded or _loaded[digest].pieces.entries != cache_entries:
         _loaded.clear()
-        _loaded[digest] = BytePairCodec(model_json)
+        _loaded[digest] = BytePairCodec(model_json, cache_entries)
     return _loaded[digest]
 
 
@@ -175,16 +176,18 @@ def _read_model(path: str) -> tuple[str, str]:
     return model, hashlib.sha256(model.encode()).hexdigest()
 
 
-def encode_text(text: Column | str, model_path: str) -> Column:
+def encode_text(text: Column | str, model_path: str, cache_entries: int = CACHE_ENTRIES) -> Column:
     """Token ids (array of int) of each whole text; a null text counts as empty.
 
-    The session's driver reads the vocabulary file and sends it with the task.
+    The session's driver reads the vocabulary file and sends it with the task.  Each
+    worker process keeps up to `cache_entries` encoded pieces, of about 170 bytes each; jobs with
+    other memory needs on the same workers should keep fewer, in encoding and decoding alike.
     """
     model, digest = _read_model(model_path)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model, digest)
+        codec = _codec(model, digest, cache_entries)
         parts = [codec.encode(t.as_py() or "") for t in texts]
         offsets = np.zeros(len(parts) + 1, dtype=np.int64)
         np.cumsum([len(p) // 4 for p in parts], out=offsets[1:])
@@ -194,13 +197,13 @@ def encode_text(text: Column | str, model_path: str) -> Column:
     return encode(F.col(text) if isinstance(text, str) else text)
 
 
-def decode_ids(ids: Column | str, model_path: str) -> Column:
+def decode_ids(ids: Column | str, model_path: str, cache_entries: int = CACHE_ENTRIES) -> Column:
     """The text of an array of token ids; null ids give an empty text."""
     model, digest = _read_model(model_path)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(model, digest)
+        codec = _codec(model, digest, cache_entries)
         return pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

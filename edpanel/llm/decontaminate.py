@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edpanel.llm.tables import free_name
 from edpanel.llm.words import alnum_words
 
 #: Benchmark text that a pass over the documents carries to each task.
@@ -120,13 +121,13 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "t
             docs = docs.withColumn(output, F.struct(F.col(output)["n_words"].alias("n_words"), F.concat(
                 F.col(output)["matches"], F.col(found)["matches"]).alias("matches"))).drop(found)
         if k + 1 < passes:
-            found = f"{output}_{k}"
+            found = free_name(docs, f"{output}_{k}")
             docs = docs.withColumnRenamed(output, found)
     return docs.withColumn(output, F.col(output).withField("n_hit", covered_words(F.col(output)["matches"])))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents without any benchmark match, with their columns unchanged."""
-    output = "contamination_found"
+    output = free_name(docs, "contamination")
     found = find_benchmark_matches(docs, benchmark, output=output, **options)
     return found.where(F.col(output)["n_hit"] == 0).drop(output)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpanel.llm.tables import written
+from edpanel.llm.tables import free_name, written
 from edpanel.llm.words import mix, powers, window_hashes, word_hashes
 
 WINDOW_WORDS = 50
@@ -144,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
                                           ["text", "n_words", "n_removed"])
 
-    removal_key, removal_list = f"{output}_key", f"{output}_removals"
+    removal_key, removal_list = free_name(docs, f"{output}_key"), free_name(docs, f"{output}_removals")
     removals = removals.select(F.col("id").alias(removal_key), F.col("removals").alias(removal_list))
     clean = F.arrow_udf(remove, "struct<text:string,n_words:bigint,n_removed:bigint>")
     return (docs.join(removals, docs[key] == removals[removal_key], "left")

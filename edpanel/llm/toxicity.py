@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edpanel.llm.tables import written
+from edpanel.llm.tables import free_name, written
 from edpanel.llm.words import FOLD_TO_ALNUM, mix, word_hashes
 
 #: A text's words are looked up in so many slots first; only those whose slot holds a word
@@ -177,17 +177,19 @@ def add_evidence(docs: DataFrame, model: ToxicityModel, text: str, output: str)
     same_text = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
     near = F.explode(F.arrow_udf(look_up, "array<struct<word:bigint,share:double>>")(F.col(text)))
     # Words and texts grow alike, so neither side is broadcast at any size.
+    found_text, found_sum = free_name(docs, f"{output}_text"), free_name(docs, f"{output}_sum")
     found = (docs.select(same_text.alias("same"), near.alias("near")).select("same", "near.word", "near.share").distinct()
-             .join(model.words.hint("merge"), "word").groupBy(F.col("same").alias("found"))
-             .agg(F.sum(F.col("share") * F.col("evidence")).alias("sum")))
-    return (docs.withColumn(output, same_text).join(found.hint("merge"), F.col(output) == F.col("found"), "left")
-            .withColumn(output, F.coalesce("sum", F.lit(0.0))).drop("found", "sum"))
+             .join(model.words.hint("merge"), "word").groupBy(F.col("same").alias(found_text))
+             .agg(F.sum(F.col("share") * F.col("evidence")).alias(found_sum)))
+    return (docs.withColumn(output, same_text).join(found.hint("merge"), F.col(output) == F.col(found_text), "left")
+            .withColumn(output, F.coalesce(found_sum, F.lit(0.0))).drop(found_text, found_sum))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
     """Add a column with the chance (0 to 1) that a text is toxic.
 
-    Texts without words, null included, score lowest.  Rows, repeated ones included, are kept.
+    Texts without words, null included, score lowest.  Rows, repeated ones included, are kept,
+    and so are other columns, except that a column named `output` is replaced.
     """
     scaled = F.log(F.col(output) + 1e-3) - float(np.log(1e-2))
     return add_evidence(docs, model, text, output).withColumn(output, 1 / (1 + F.exp(-(model.slope * scaled + model.offset))))
