@@ -43,6 +43,9 @@ INLINE_TAGS = frozenset("a abbr b cite code del em font i ins label mark q s sma
 KNOWN_TAGS = BLOCK_TAGS | SPACE_TAGS | VOID_TAGS | INLINE_TAGS
 #: Elements that lay out a page or its text, and so may enclose all of an unmarked main text.
 CONTAINER_TAGS = frozenset("center div fieldset form section td".split())
+#: Elements that hold text rather than lay out a page.  Their ids are often made from what they say, so
+#: only a class or role that is one of SKIPPED_NAMES as a whole marks them.
+TEXT_TAGS = frozenset("blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 #: Skipped elements that can't hold an article, whatever stands in them.
 CONTROL_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title video audio".split())
 #: Marked main text outside an element counts from this share of the element's words; less is a teaser.
@@ -53,10 +56,11 @@ LABELLED_PAGES = 2000
 #: Words that make up for the tag that tells most against main text, so that a link inside it doesn't cut it.
 DEAREST_TAG = 2
 
-_PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# An unfinished tag ends at the next one, so that no part of a broken page is read again and again.
+_PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>
+    |<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'"<>]++)*+)>""", re.S | re.I | re.X)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 _EMPTY = re.compile(r"""(?:^|[\s"'])/$""")
 _NAME_WORDS = re.compile(r"[a-z]+")
@@ -83,8 +87,11 @@ def _is_skipped(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in MAIN_TAGS:
         return False
-    names = " ".join(_NAMES.findall(attributes)).lower()
-    return not SKIPPED_NAMES.isdisjoint(_NAME_WORDS.findall(names)) or bool(_HIDDEN.search(attributes))
+    if tag in TEXT_TAGS or tag in INLINE_TAGS:
+        names = " ".join(value.strip("\"'") for name, value in _NAMES.findall(attributes) if name.lower() != "id").lower().split()
+    else:
+        names = _NAME_WORDS.findall(" ".join(value for _, value in _NAMES.findall(attributes)).lower())
+    return not SKIPPED_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
 
 
 def element_ends(parts: list[tuple[str, str, str]]) -> dict[int, int]:

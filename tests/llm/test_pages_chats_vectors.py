@@ -1,5 +1,7 @@
 """Main text, chat formatting and nearest vectors on small made-up rows."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -72,3 +74,18 @@ def test_nearest_vectors_find_nine_of_ten(spark):
         hits += len({m[1] for m in mine} & set(np.lexsort((np.arange(1500), away))[:10].tolist()))
     assert hits >= 0.9 * 750
     assert vector_search.nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_named_text_inside_an_article_stays():
+    weights = dict.fromkeys((*html_text.KNOWN_TAGS, "other"), -0.5) | {html_text.WORD: 1.0}
+    article = """<article><h2 id="share-prices">Share prices</h2><p class="related-work">They rose.</p>
+        <p>A <span id="ad-1">word</span> more.</p><p class="notice">Made-up notice</p><div class="share-buttons">Share this</div></article>"""
+    assert html_text.main_text(f"<nav>Menu</nav>{article}<footer>End</footer>", weights) == "Share prices\nThey rose.\nA word more."
+
+
+def test_broken_pages_are_read_in_one_pass():
+    weights = dict.fromkeys((*html_text.KNOWN_TAGS, "other"), -0.5) | {html_text.WORD: 1.0}
+    started = time.monotonic()
+    for part in ("<a ", "<!", "<script ", '<p class="x', "<b '", "<i><p>"):
+        assert html_text.main_text("<p>start</p>" + part * (300_000 // len(part)), weights).startswith("start")
+    assert time.monotonic() - started < 30
