@@ -175,13 +175,14 @@ def labelled_counts(page: str) -> list[tuple[str, int, int]]:
 
 
 def learn_weights(pages: DataFrame, column: str = "html", limit: int = LABELLED_PAGES) -> dict[str, float]:
-    """Scores of a word and of each tag, from at most `limit` pages with an article or main element.
+    """Scores of a word and of each tag, from at most `limit` different pages with an article or main element.
 
     Without such pages every word scores alike and every tag costs next to nothing.
     """
-    page = F.col(column)
-    sample = (pages.where(page.rlike("(?i)<(article|main)[ >]")).select(page.alias("page"))
-              .orderBy(F.xxhash64("page")).limit(limit))
+    marked = pages.select(F.col(column).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]")).withColumn("place", F.xxhash64("page"))
+    # Hashes are sorted, not pages, so only the chosen pages are moved.
+    last = marked.select("place").distinct().orderBy("place").limit(limit).agg(F.max("place")).first()[0]
+    sample = marked.where(F.col("place") <= F.lit(last)).groupBy("place").agg(F.any_value("page").alias("page"))
 
     def count(found: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("name", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
