@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edpanel.plans import changes, download, fetching, lookups, models
 from edpanel.plans import panel_reports as reports
 from edpanel.plans import release_audits as audits
-from edpanel.plans import refresh, trends
+from edpanel.plans import refresh, summaries, trends
 from edpanel.session import new_work_dir
 from edpanel.sources import calendar, code_list
 from edpanel.sources import tables as src
@@ -251,6 +251,23 @@ def refresh_date_range(spark: SparkSession, folder: str, period_from: str = "202
     return store.facts(spark)
 
 
+def _summarised_store(spark: SparkSession, folder: str) -> summaries.SummaryStore:
+    store = summaries.SummaryStore(new_work_dir(spark, "summarised-store"))
+    store.seed(src.org_register(spark, folder), src.monthly_facts(spark, folder))
+    refresh.refresh(src.release_lines(spark, folder), store)
+    return store
+
+
+def refreshed_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both every-month cohorts after a refresh, from the month bits that it keeps up to date."""
+    return summaries.cohorts_from_bits(_summarised_store(spark, folder).month_bits(spark))
+
+
+def refreshed_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The nation's monthly figures after a refresh, worked out again only for months that it touched."""
+    return _summarised_store(spark, folder).month_totals(spark)
+
+
 def month_by_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = _seeded_store(spark, folder, "month-by-month")
     refresh.refresh_file_by_file(src.release_lines(spark, folder), store)
