@@ -2,10 +2,10 @@
 
 A text matches a template where a window of words, a little longer than the
 template and running across line breaks, holds at least a given share of the template's distinct
-words, and all of those that name a license.  Template words are ordered by how many
-documents hold them, rarest first, so a text that lacks all of a template's
-first few words (its prefix) can't reach the threshold; only texts that hold
-enough of a template's words somewhere are searched for windows.
+words.  Template words have one global order, those that the fewest documents hold first.  A
+text that lacks all of a template's first few words (its prefix) can't reach the threshold, nor can one in
+which too few words follow the first shared one in that order (its position).  Only texts that hold
+enough of a template's words are searched for windows.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ LICENSE_PHRASES = {
     "general public license": "gpl",
 }
 
-#: Usual notices, whole and by their opening words, with their labels.  Notices that differ in a word
-#: or two share a label, since they hold most of each other's words.
+#: Usual notices, whole and by their telling words, with their labels.  The short ones are worded so that
+#: a text without the license's name falls below the threshold.
 LICENSE_NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -40,13 +40,13 @@ LICENSE_NOTICES = [
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice shall be included in all copies or substantial portions of
         the Software."""),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Apache License, Version 2"),
     ("apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
         the specific language governing permissions and limitations under the License."""),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+    ("gpl", "GNU General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it"),
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
@@ -60,10 +60,8 @@ LICENSE_NOTICES = [
         copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution."""),
     ("creative-commons", "Licensed under CC BY-NC 4.0"),
-    ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("creative-commons", "Creative Commons Attribution 4.0"),
 ]
-#: Words that tell licenses apart: a notice that has them never matches a text without them.
-NAMING_WORDS = frozenset((b"apache", b"gnu", b"general", b"public", b"creative", b"commons", b"cc"))
 
 FOUND = "struct<n_words:bigint,places:array<struct<word:bigint,label:string>>,notices:array<struct<line:int,label:string,containment:double>>>"
 
@@ -77,7 +75,6 @@ class Template:
 
     def windows(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
         """(first word, last word, containment) of each window that matches."""
-        names = self.words & NAMING_WORDS
         inside: Counter = Counter()
         places: deque[int] = deque()
         for at, word in enumerate(words):
@@ -91,7 +88,7 @@ class Template:
                 inside[first] -= 1
                 if not inside[first]:
                     del inside[first]
-            if len(inside) >= self.needed and names <= inside.keys():
+            if len(inside) >= self.needed:
                 yield places[0], at, len(inside) / len(self.words)
 
 
@@ -100,19 +97,29 @@ class NoticeIndex:
 
     def __init__(self, notices: list[tuple[str, str]], frequency: dict[bytes, int], threshold: float):
         self.by_word: dict[bytes, list[Template]] = {}
+        self.order: dict[bytes, tuple[int, bytes]] = {}
         for label, text in notices:
             if all_words := alnum_words(text.encode()):
                 words = frozenset(all_words)
                 needed = math.ceil(threshold * len(words) - 1e-9)
                 template = Template(label, words, needed, math.ceil(len(all_words) / threshold))
-                for word in sorted(words, key=lambda w: (frequency.get(w, 0), w))[:len(words) - needed + 1]:
+                self.order.update((w, (frequency.get(w, 0), w)) for w in words)
+                for word in sorted(words, key=self.order.get)[:len(words) - needed + 1]:
                     self.by_word.setdefault(word, []).append(template)
 
+    def candidates(self, held: set[bytes]) -> list[Template]:
+        """Templates of which a text with these words may hold enough."""
+        shared = sorted(self.order.keys() & held, key=self.order.get)
+        seen: dict[Template, bool] = {}
+        for place, word in enumerate(shared):
+            for template in self.by_word.get(word, ()):
+                # This is the first word that both have, so all others come after it.
+                seen.setdefault(template, len(shared) - place >= template.needed)
+        return [t for t, enough_follow in seen.items() if enough_follow and len(t.words & held) >= t.needed]
+
     def matches(self, words: list[bytes], held: set[bytes]) -> list[tuple[int, str, float]]:
         """(first word, label, best containment) of each notice; overlapping matches of a label are one notice."""
-        near = {t for w in self.by_word.keys() & held for t in self.by_word[w]}
-        found = sorted((t.label, *window) for t in near
-                       if len(t.words & held) >= t.needed and t.words & NAMING_WORDS <= held for window in t.windows(words))
+        found = sorted((t.label, *window) for t in self.candidates(held) for window in t.windows(words))
         notices: list[list] = []
         for label, first, last, share in found:
             if notices and notices[-1][0] == label and first <= notices[-1][2]:

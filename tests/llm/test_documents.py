@@ -141,6 +141,22 @@ def test_notices_across_line_breaks():
         assert [label for _, label, _ in index.matches(words, set(words))] == labels
 
 
+def test_every_block_that_reaches_the_threshold_is_found():
+    # Made-up notices over few words, so that many texts come close.
+    rng = np.random.default_rng(7)
+    letters = np.array(list("abcdefghijkl"))
+    notices = [(str(i), " ".join(rng.choice(letters, n))) for i, n in enumerate((1, 3, 4, 5, 6, 8, 9, 12))]
+    index = licences.NoticeIndex(notices, {w.encode(): int(rng.integers(9)) for w in letters}, 0.8)
+    for _ in range(400):
+        words = [w.encode() for w in rng.choice(letters, rng.integers(0, 25))]
+        expected = set()
+        for label, notice in notices:
+            wanted, width = set(notice.encode().split()), -(-len(notice.split()) * 5 // 4)
+            if any(5 * len(wanted & set(words[at:at + width])) >= 4 * len(wanted) for at in range(len(words))):
+                expected.add(label)
+        assert {label for _, label, _ in index.matches(words, set(words))} == expected
+
+
 def test_rare_toxic_words_count_in_any_corpus():
     found = []
     for size in (1, 10, 1000):
