@@ -4,6 +4,10 @@ Both halves of the vectors are quantised on their own, and a vector's cell is
 its pair of centroids.  A query visits cells in order of the summed distance of
 both halves, found with a heap, until they hold a given share of all vectors,
 and ranks the vectors in those cells by their exact distance.
+
+Cells that share their first centroid are stored together, in blocks of bounded
+size.  Queries are sent to the blocks with cells that they visit, and measured against
+those cells alone.
 """
 
 from __future__ import annotations
@@ -11,23 +15,29 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edpanel.llm.tables import written
+
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE_VECTORS = 10_000
 CENTROIDS = 32
 #: Share of the indexed vectors that a query's cells hold at least.  Vectors spread evenly
 #: over many dimensions have no near cells, so recall of 0.9 needs about this much.
 VISITED_SHARE = 0.5
-#: Queries that one pass over the index carries to each task.
-PASS_QUERIES = 2048
-#: Vectors that a task compares with all queries of a pass at a time.
+#: A block holds about this share of all vectors at most, so that common vectors spread over many tasks.
+BLOCK_SHARE = 1 / 64
+#: Vectors of a block, and queries that are sent to it together, at most.
+BLOCK_ROWS = 1 << 16
+#: Vectors and queries that are compared at a time.
 SLICE_VECTORS = 1024
+SLICE_QUERIES = 256
+
+ANSWERS = "query_id bigint, vec_id bigint, score double"
 
 
 def usable_vector(vector: Column) -> Column:
@@ -93,15 +103,63 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def fit_index(vectors: DataFrame, sample: int = SAMPLE_VECTORS, centroids: int = CENTROIDS) -> MultiIndex | None:
-    """Centroids of both halves from at most `sample` rows of (id, vector), chosen by a hash of the id."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
-    if not rows.num_rows:
+    """Centroids of both halves from at most `sample` distinct rows of (id, vector), chosen by a hash of the row."""
+    placed = vectors.select("vector", F.xxhash64("id", "vector").alias("place"))
+    # Hashes are sorted, not vectors, so only the chosen vectors are moved.
+    last = placed.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    if last is None:
         return None
-    points = _matrix(rows.column(0).combine_chunks())
+    points = _matrix(placed.where(F.col("place") <= last).select("vector").toArrow().column(0).combine_chunks())
     half = points.shape[1] // 2
     return MultiIndex(fit_centroids(points[:, :half], centroids), fit_centroids(points[:, half:], centroids))
 
 
+def _nearest_in(ids: np.ndarray, points: np.ndarray, others: np.ndarray, theirs: np.ndarray, k: int) -> np.ndarray:
+    """(query, id, score) of each query's k nearest rows of a slice, and of more where they are about as near."""
+    rough = np.where(ids[:, None] != others, _distances(points, theirs), np.inf)
+    # Rounding may swap near ties, so whatever is about as near as the k-th is measured exactly.
+    limit = np.partition(rough, k - 1, axis=1)[:, k - 1:k] if len(others) > k else np.inf
+    q, o = np.nonzero((rough < np.inf) & (rough <= limit + 1e-9 * (1 + (points ** 2).sum(1))[:, None]))
+    return np.rec.fromarrays([ids[q], others[o], np.sqrt(((points[q] - theirs[o]) ** 2).sum(1))], names="q,id,score")
+
+
+def _first_k(found: list[np.ndarray], k: int) -> np.ndarray:
+    """Each query's k nearest; ties go to the smaller id."""
+    rows = np.concatenate(found).view(np.recarray)
+    rows = rows[np.lexsort((rows.id, rows.score, rows.q))]
+    return rows[np.arange(len(rows)) - np.searchsorted(rows.q, rows.q) < k]
+
+
+def search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+    """The k nearest vectors of a block for each query, looked for in the cells that it visits.
+
+    `queries` has the columns id, vector and cells (the bits of visited second centroids),
+    `vectors` the columns id, vector and second (the cell's second centroid).
+    """
+    none = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    if not queries.num_rows or not vectors.num_rows:
+        return none
+    ids, others = queries.column("id").to_numpy(), vectors.column("id").to_numpy()
+    points, theirs = (_matrix(t.column("vector").combine_chunks()) for t in (queries, vectors))
+    bits = np.array([np.frombuffer(b, np.uint8) for b in queries.column("cells").to_pylist()])
+    open_to = np.unpackbits(bits, axis=1).astype(bool)
+    second = vectors.column("second").to_numpy()
+    answers = []
+    for start in range(0, len(ids), SLICE_QUERIES):
+        asks, best = slice(start, start + SLICE_QUERIES), []
+        for cell in np.unique(second):
+            visiting = np.flatnonzero(open_to[asks, cell]) + start
+            inside = np.flatnonzero(second == cell)
+            for at in range(0, len(inside) if len(visiting) else 0, SLICE_VECTORS):
+                part = inside[at:at + SLICE_VECTORS]
+                best = [_first_k([*best, _nearest_in(ids[visiting], points[visiting], others[part], theirs[part], k)], k)]
+        answers += best
+    if not answers:
+        return none
+    found = np.concatenate(answers).view(np.recarray)
+    return pa.table({"query_id": found.q, "vec_id": found.id, "score": found.score})
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id",
                     vector: str = "embedding", share: float = VISITED_SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score): each query row's k nearest other rows by Euclidean distance.
@@ -111,56 +169,51 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, key: str
     rows count once, and rows that share an id never find each other.  All vectors must have one length.
     """
     picked = F.coalesce(is_query, F.lit(False)).alias("asks")
-    rows = (vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), picked)
-            .where(F.col("id").isNotNull() & usable_vector(F.col("vector"))).distinct())
+    rows = written(vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), picked)
+                   .where(F.col("id").isNotNull() & usable_vector(F.col("vector"))).distinct(), "usable-vectors")
     index = fit_index(rows)
-    spark = vectors.sparkSession
-    answer = "query_id long, vec_id long, score double"
     if index is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
+    width = len(index.second)
     cell = F.arrow_udf(lambda v: pa.array(index.cells(_matrix(v)), pa.int32()), "int")("vector")
-    sizes = np.zeros(len(index.first) * len(index.second), dtype=np.int64)
-    for row in rows.select(cell.alias("cell")).groupBy("cell").count().collect():
-        sizes[row["cell"]] = row["count"]
-    wanted = int(np.ceil(share * sizes.sum())) + k
-    queries = rows.where("asks").select("id", "vector")
-    passes = queries.count() // PASS_QUERIES + 1
-
-    def search(asked: pa.Table) -> DataFrame:
-        ids = asked.column("id").to_numpy()
-        points = _matrix(asked.column("vector").combine_chunks())
-        seen = np.packbits(index.visited(points, sizes, wanted), axis=0)  # query bits by cell
-
-        def nearest_in(others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-            """(query, id, distance) of each query's k nearest rows of a slice."""
-            open_to = np.unpackbits(seen[:, index.cells(theirs)], axis=0, count=len(ids)).astype(bool)
-            open_to &= ids[:, None] != others
-            rough = np.where(open_to, _distances(points, theirs), np.inf)
-            # Rounding may swap near ties, so whatever is about as near as the k-th is measured exactly.
-            limit = np.partition(rough, k - 1, axis=1)[:, k - 1:k] if len(others) > k else np.inf
-            q, o = np.nonzero(open_to & (rough <= limit + 1e-9 * (1 + (points ** 2).sum(1))[:, None]))
-            return np.rec.fromarrays([q, others[o], np.sqrt(((points[q] - theirs[o]) ** 2).sum(1))], names="q,id,score")
-
-        def first_k(found: np.ndarray) -> np.ndarray:
-            found = found[np.lexsort((found.id, found.score, found.q))]
-            return found[np.arange(len(found)) - np.searchsorted(found.q, found.q) < k]
-
-        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = None
-            for batch in batches:
-                for start in range(0, batch.num_rows, SLICE_VECTORS):
-                    part = batch.slice(start, SLICE_VECTORS)
-                    found = nearest_in(part.column(0).to_numpy(), _matrix(part.column(1)))
-                    best = first_k(found if best is None else np.concatenate([best, found]).view(np.recarray))
-            if best is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(ids[best.q]), pa.array(best.id), pa.array(best.score)],
-                                                 ["query_id", "vec_id", "score"])
-
-        return rows.select("id", "vector").mapInArrow(rank, answer)
-
-    found = [search(queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == i).toArrow()) for i in range(passes)]
+    sizes, queries = np.zeros(len(index.first) * width, dtype=np.int64), 0
+    # One row per cell, and there are as many cells as pairs of centroids.
+    for row in rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).collect():
+        sizes[row["cell"]] = row["n"]
+        queries += row["asking"]
+    total = int(sizes.sum())
+    wanted = int(np.ceil(share * total)) + k
+    # Blocks are numbered through; those of first centroid i start at first_block[i].
+    parts = np.ceil(sizes.reshape(-1, width).sum(1) / min(BLOCK_ROWS, max(1, BLOCK_SHARE * total))).astype(np.int64)
+    first_block = np.cumsum(parts) - parts
+    groups = max(1, -(-queries // BLOCK_ROWS))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_QUERIES):
+                asked = batch.slice(start, SLICE_QUERIES)
+                seen = index.visited(_matrix(asked.column(1)), sizes, wanted).reshape(asked.num_rows, -1, width)
+                query, first = np.nonzero(seen.any(2))
+                copies = parts[first]
+                part = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+                query, first = np.repeat(query, copies), np.repeat(first, copies)
+                cells = [bits.tobytes() for bits in np.packbits(seen[query, first], axis=1)]
+                taken = asked.take(pa.array(query))
+                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(first_block[first] + part),
+                                                  pa.array(cells, pa.binary())], ["id", "vector", "block", "cells"])
+
+    first = F.floor(F.col("cell") / width).cast("int")
+    part = F.pmod(F.xxhash64("id"), F.get(F.lit(parts.tolist()), first))
+    stored = (rows.select("id", "vector", cell.alias("cell"))
+              .select("id", "vector", (F.col("cell") % width).alias("second"), (F.get(F.lit(first_block.tolist()), first) + part).alias("block"),
+                      F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")))
+    kind = rows.schema["vector"].dataType.simpleString()
+    asking = (rows.where("asks").select("id", "vector").mapInArrow(visit, f"id bigint, vector {kind}, block bigint, cells binary")
+              .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")))
+    found = (asking.groupBy("block", "group").cogroup(stored.groupBy("block", "group"))
+             .applyInArrow(lambda q, v: search_block(q, v, k), ANSWERS))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    pairs = reduce(DataFrame.unionAll, found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    pairs = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return (pairs.withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
