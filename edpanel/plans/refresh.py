@@ -58,8 +58,12 @@ def stage_lines(lines: DataFrame, path: str, by_file: bool = False,
     With ``by_file`` the staging table is laid out by file_name, so a step
     that handles one release file reads only that file's rows.  A replayed
     stream batch passes ``mode="overwrite"`` to restage its own folder.
+
+    Reading a line's fields takes far longer than moving it, and a large release may be stored
+    as one piece that can't be split, so lines are spread evenly over the tasks first.
     """
-    writer = validated_lines(lines).write.mode(mode)
+    spread = lines.hint("rebalance", "file_name") if by_file else lines.hint("rebalance")
+    writer = validated_lines(spread).write.mode(mode)
     if by_file:
         writer = writer.partitionBy("file_name")
     writer.parquet(path)

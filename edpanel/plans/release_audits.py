@@ -174,15 +174,17 @@ def _differences(left: str, right: str) -> list[F.Column]:
     return [(~F.col(f"{left}{m}").eqNullSafe(F.col(f"{right}{m}"))) for m in MEASURES]
 
 
-def ignored_revisions(lines: DataFrame) -> DataFrame:
-    """Later accepted lines of a key whose figures differ from its first-seen line.
-
-    The parsed lines are written to the shared work folder, since they are read twice.
-    """
+def _written_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines, written to the shared work folder so that later steps don't parse them again."""
     spark = lines.sparkSession
-    parsed = new_work_dir(spark, "parsed-lines")
-    parse_releases(lines).write.parquet(parsed)
-    acc = spark.read.parquet(parsed)
+    path = new_work_dir(spark, "parsed-lines")
+    parse_releases(lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ignored_revisions(lines: DataFrame) -> DataFrame:
+    """Later accepted lines of a key whose figures differ from its first-seen line."""
+    acc = _written_lines(lines)
     first = first_seen(acc, _KEY, MEASURES + ["file_name", "line_no"])
     first = first.select(*_KEY, F.col("file_name").alias("first_file"),
                          F.col("line_no").alias("first_line"),
@@ -214,8 +216,7 @@ def organisation_renames(lines: DataFrame) -> DataFrame:
 
 def stored_vs_release_mismatches(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored facts whose figures differ from the key's first-seen release line."""
-    acc = accepted_lines(lines)
-    first = first_seen(acc, _KEY, MEASURES + ["file_name", "line_no"])
+    first = first_seen(_written_lines(lines), _KEY, MEASURES + ["file_name", "line_no"])
     first = first.select(*_KEY, "file_name", "line_no",
                          *[F.col(m).alias(f"l_{m}") for m in MEASURES])
     stored = facts.select(*_KEY, *[F.col(m).alias(f"s_{m}") for m in MEASURES])
