@@ -60,9 +60,9 @@ def stage_lines(lines: DataFrame, path: str, by_file: bool = False,
     stream batch passes ``mode="overwrite"`` to restage its own folder.
 
     Reading a line's fields takes far longer than moving it, and a large release may be stored
-    as one piece that can't be split, so lines are spread evenly over the tasks first.
+    as one piece that can't be split, so lines are spread evenly over the tasks first, unless they are laid out by file.
     """
-    spread = lines.hint("rebalance", "file_name") if by_file else lines.hint("rebalance")
+    spread = lines if by_file else lines.hint("rebalance")
     writer = validated_lines(spread).write.mode(mode)
     if by_file:
         writer = writer.partitionBy("file_name")
