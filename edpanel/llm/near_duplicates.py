@@ -3,15 +3,18 @@
 A document's set is its distinct 5-word shingles.  Each shingle flips one bit
 of a sketch, so the Hamming distance of two sketches is a lower bound of the
 sets' symmetric difference.  To find partners, shingles are also dealt by hash into
-segments, each of which keeps the XOR of its shingles' hashes.  Two sets that
-are similar enough differ by so little that they must agree in some segment
-that isn't empty; documents are joined on segments, and every candidate is then
-measured on its text.
-
-The number of segments follows the set's size: sizes fall into bands, and a
-document also enters the band below if a smaller partner may lie there.  Of a
-large set only the first SEGMENTS segments are kept.  At the threshold about half
-of them agree, so the chance that none does is under one in a billion.
+segments, each of which keeps the XOR of its shingles' hashes.  Sizes fall into bands, and a
+band has one segment more than two similar sets of it can differ in shingles, so they
+agree in some segment.  Documents are joined on segments, and every candidate is
+measured on its text.  A document also enters the band below if a smaller partner may lie there.
+
+* Two sets might agree in empty segments only.  Then the filled segments of either are
+  no more than the shingles they may differ in.  Sets like that are dealt once more by another hash,
+  until one isn't.
+* Of a set of 256 shingles or more only SEGMENTS segments are kept.  At the threshold about half of
+  them agree, so none does with a chance below 1e-16, less than that of two equal shingle hashes.
+* A line that many documents share fills common segments.  Documents that agree in such segments alone differ
+  in all of their rare ones, so only those with few rare segments are compared there.
 """
 
 from __future__ import annotations
@@ -22,17 +25,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edpanel.llm.components import connected_components
-from edpanel.llm.tables import written
+from edpanel.llm.tables import join_counted, written
 from edpanel.llm.words import mix, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: Documents are linked when 100 * shared >= PERCENT * all shingles of both.
 PERCENT = 80
-SEGMENTS = 32
-#: Shingles per segment in the largest set of a band.
-SEGMENT_SHINGLES = 3.4
-#: The first band ends here, later ones at each doubling.
-FIRST_BAND = 32
+#: Segments that are kept of a set, in each of its bands.
+SEGMENTS = 64
+#: Shingles per segment in the largest set of a band that has more than SEGMENTS segments.
+SEGMENT_SHINGLES = 3
+#: Similar sets differ in so many kept segments with a chance below 1e-14.
+RARE_SEGMENTS = 54
+#: A segment that more documents share is common.
+COMMON_MEMBERS = 64
+#: The low bits of a segment's key name its band and how often the set was dealt.
+BAND_BITS, DEAL_BITS = 6, 4
+DEAL_MASK = (1 << BAND_BITS + DEAL_BITS) - 1
 
 #: 64-bit words of a sketch.
 SKETCH_WORDS = 16
@@ -41,7 +50,7 @@ PRINT = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,segments:array<bigin
 #: No two sets x and y with a larger distance are similar enough: |x - y| + |y - x| is at most
 #: (100 - PERCENT) / PERCENT of the smaller set.
 SKETCHES_ARE_NEAR = f"""{PERCENT} * ({" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_WORDS))})
-    <= {100 - PERCENT} * least(x.n, y.n)"""
+    <= {100 - PERCENT} * least(x.n, y.n) and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"""
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -50,25 +59,36 @@ def shingles(text: bytes | None) -> np.ndarray:
     return np.unique(window_hashes(words, min(SHINGLE_WORDS, max(1, len(words)))))
 
 
-def _band_segments(band: int, codes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Keys of the band's segments that hold something: XORs mixed with band and segment number."""
-    count = int((FIRST_BAND << band) / SEGMENT_SHINGLES) if band else SEGMENTS
-    segment = (codes * np.uint64(count)) >> np.uint64(32)
-    kept = np.flatnonzero(segment < SEGMENTS)
-    order = kept[np.argsort(segment[kept], kind="stable")]
-    if not len(order):
-        return np.zeros(0, np.uint64)
-    held, starts = np.unique(segment[order], return_index=True)
-    return mix(np.bitwise_xor.reduceat(values[order], starts) + held * np.uint64(0xD6E8FEB86659FD93) + np.uint64(band))
+def _band_segments(band: int, found: np.ndarray) -> list[np.ndarray]:
+    """Keys of the segments that hold something, for a set in a band of up to 2 << band shingles."""
+    differences = (100 - PERCENT) * ((2 << band) - 1) // PERCENT
+    if not differences:
+        return []  # only equal sets are similar
+    whole = differences < SEGMENTS
+    count = differences + 1 if whole else (2 << band) // SEGMENT_SHINGLES
+    values, keys = mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)), []
+    for deal in range(1 << DEAL_BITS):
+        segment = ((mix(found + np.uint64(deal + 1)) >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        kept = np.flatnonzero(segment < SEGMENTS)
+        order = kept[np.argsort(segment[kept], kind="stable")]
+        held, starts = np.unique(segment[order], return_index=True)
+        tag = np.uint64(deal << BAND_BITS | band)
+        if len(held):
+            parity = np.bitwise_xor.reduceat(values[order], starts)
+            keys.append(mix(parity + held * np.uint64(0xD6E8FEB86659FD93)) & ~np.uint64(DEAL_MASK) | tag)
+        if not whole or PERCENT * len(held) > (100 - PERCENT) * len(found):
+            break
+    return keys
 
 
 def parity_segments(found: np.ndarray) -> np.ndarray:
     """Segment keys of a set in its own band and, if a partner may be there, in the band below."""
-    codes, values = mix(found + np.uint64(1)) >> np.uint64(32), mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-    band = (len(found) // FIRST_BAND).bit_length()
-    keys = [_band_segments(band, codes, values)]
-    if band and len(found) * PERCENT < 100 * (FIRST_BAND << (band - 1)):
-        keys.append(_band_segments(band - 1, codes, values))
+    band = len(found).bit_length() - 1
+    keys = [np.zeros(0, np.uint64)]
+    if band >= 0:
+        keys += _band_segments(band, found)
+    if band > 0 and len(found) * PERCENT <= 100 * ((1 << band) - 1):
+        keys += _band_segments(band - 1, found)
     return np.concatenate(keys)
 
 
@@ -84,7 +104,7 @@ def _print(texts: pa.Array) -> pa.Array:
     for text in texts.cast(pa.binary()).to_pylist():
         own = shingles(text)
         signed = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)]).view(np.int64)
-        found.append((len(own), *signed.tolist(), parity_segments(own).view(np.int64) if len(own) else np.zeros(0, np.int64),
+        found.append((len(own), *signed.tolist(), parity_segments(own).view(np.int64),
                       parity_sketch(own)))
     columns = list(zip(*found)) or [()] * 5
     return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:])],
@@ -102,14 +122,37 @@ def _are_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough, measured on all their shingles."""
+    pairs = written(pairs, "candidates")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = written(rows.join(involved, "id"), "candidate-texts")
     similar = F.arrow_udf(_are_similar, "boolean")
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
+def _worth_comparing(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of segments that hold several components, with their sketches and the component of the segment's least key.
+
+    Of common segments only those members stay whose other segments leave room for a partner.
+    """
+    placed = (members.where("members > 2").join(groups, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    split = (placed.groupBy("segment").agg(F.min_by("component", "id").alias("main"), F.min("component").alias("low"),
+                                           F.max("component").alias("high")).where("low < high").select("segment", "main"))
+    deal = F.col("segment").bitwiseAND(DEAL_MASK).alias("deal")
+    common = members.where(F.col("members") > COMMON_MEMBERS).groupBy("id", deal).agg(F.count("*").alias("common"))
+    rare = F.expr(f"size(filter(segments, s -> (s & {DEAL_MASK}) = deal)) - common")
+    crowded = (common.join(sets, "id").where((rare <= RARE_SEGMENTS) & (PERCENT * rare <= (100 - PERCENT) * F.col("n")))
+               .select("id", "deal").distinct())
+    open_rows = placed.join(split, "segment").where("id <> least").withColumn("deal", deal)
+    is_common = F.col("members") > COMMON_MEMBERS
+    kept = open_rows.where(~is_common).unionByName(open_rows.where(is_common).join(crowded, ["id", "deal"], "left_semi"))
+    return kept.select("segment", "id", "component", "main").join(sets.select("id", "n", "sketch"), "id")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component) for each row: the smallest key reachable by links.
 
@@ -120,38 +163,34 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     or have no words are linked with nothing.  Rows with one key are one node; a null key gets a null component.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    prints = written(rows.select("id", F.arrow_udf(_print, PRINT)("text").alias("p")).select("id", "p.*"), "shingle-prints")
+    prints = written(rows.select("id", F.arrow_udf(_print, PRINT)("text").alias("p"))
+                     .select("id", "p.n_shingles", F.struct("p.n_shingles", "p.set_a", "p.set_b").alias("same"), "p.segments", "p.sketch"),
+                     "shingle-prints")
     whole = prints.where("id is not null and n_shingles > 0")
-    same = ["n_shingles", "set_a", "set_b"]
-    chosen = whole.groupBy(*same).agg(F.min("id").alias("least"))
-    copies = (whole.drop("segments", "sketch").join(chosen, same).where("id <> least")
-              .select(F.col("id").alias("a"), F.col("least").alias("b")))
-
-    held = (whole.join(chosen, same).where("id = least")
-            .select("id", F.col("n_shingles").alias("n"), F.explode("segments").alias("segment")).distinct())
-    held = written(held, "segments")
-    shared = held.groupBy("segment").agg(F.min("id").alias("least"), F.count("*").alias("members")).where("members > 1")
-    members = written(held.join(shared, "segment"), "shared-segments")
-    first = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    involved = members.select("id").distinct()
-    texts = written(rows.join(involved, "id"), "candidate-texts")
-    links = written(_verified(first, texts).unionAll(copies), "links")
-
-    # Members that the least key doesn't connect may still be similar to each other.
-    groups = connected_components(links)
-    placed = (members.where("members > 2").join(groups, "id", "left")
-              .select("segment", "id", "n", "least", F.coalesce("component", "id").alias("component")))
-    split = placed.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sketches = whole.select("id", F.col("n_shingles").alias("n"), "sketch").distinct()
-    open_rows = written(placed.join(split.select("segment"), "segment").where("id <> least")
-                        .join(sketches, ["id", "n"]), "open-segments")
-    one, other = open_rows.alias("x"), open_rows.alias("y")
-    second = (one.join(other, F.expr(f"""x.segment = y.segment and x.id < y.id and x.component <> y.component
-                       and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)
-                       and {SKETCHES_ARE_NEAR}"""))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionAll(_verified(second, texts)))
+    chosen = written(whole.groupBy("same").agg(F.min("id").alias("least"), F.count("*").alias("uses"),
+                                               F.any_value("segments").alias("segments"), F.any_value("sketch").alias("sketch")), "shingle-sets")
+    copies = (join_counted(whole.select("id", "same"), chosen.select("same", "least", "uses"), "same", "uses")
+              .where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")))
+
+    sets = chosen.select(F.col("least").alias("id"), F.col("same.n_shingles").alias("n"), "segments", "sketch")
+    held = sets.select("id", F.explode("segments").alias("segment"))
+    shared = (held.groupBy("segment").agg(F.min("id").alias("least"), F.max("id").alias("greatest"), F.count("*").alias("members"))
+              .where("least < greatest").drop("greatest"))
+    members = written(held.join(shared, "segment").distinct(), "shared-segments")
+    sketches = sets.select("id", "n", "sketch")
+    first = (members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+             .join(sketches.select(F.col("id").alias("b"), F.struct("n", "sketch").alias("y")), "b")
+             .join(sketches.select(F.col("id").alias("a"), F.struct("n", "sketch").alias("x")), "a")
+             .where(SKETCHES_ARE_NEAR).select("a", "b").distinct())
+    links = written(_verified(first, rows).unionAll(copies), "links")
+
+    # Members that the least key doesn't connect may still be similar to each other or to those that it does.
+    open_rows = written(_worth_comparing(members, connected_components(links), sets), "open-segments")
+    one, other = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
+    second = (one.join(other, F.expr(f"""x.segment = y.segment and x.component <> y.component
+                       and (x.id < y.id or y.component = y.main) and {SKETCHES_ARE_NEAR}"""))
+              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    groups = connected_components(links.unionAll(_verified(second, rows)))
     return (prints.join(groups, "id", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component")))
 

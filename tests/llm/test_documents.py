@@ -59,6 +59,46 @@ def test_near_duplicate_groups_match_all_pairs(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {k for k in group if group[k] == k}
 
 
+@pytest.mark.parametrize("size", [4, 5, 7, 9, 16, 33, 80, 130, 255, 700])
+def test_similar_sets_agree_in_a_segment(size):
+    rng = np.random.default_rng(size)
+    for _ in range(300):
+        one = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        gone = int(rng.integers(0, size // 5 + 1))
+        most = (100 * (size - gone) - 80 * size) // 80
+        new = rng.integers(0, 1 << 63, int(rng.integers(most // 2, most + 1)), dtype=np.uint64)
+        other = np.concatenate([one[gone:], new])
+        assert set(near_duplicates.parity_segments(one)) & set(near_duplicates.parity_segments(other))
+
+
+def test_documents_that_share_a_common_line_are_compared_with_few(spark, monkeypatch):
+    """Made-up texts: all have one line in common, and some are edited copies of others."""
+    monkeypatch.setattr(near_duplicates, "COMMON_MEMBERS", 8)
+    rng = random.Random(5)
+    line = " ".join(f"common{i}" for i in range(9))
+    texts = []
+    for i in range(400):
+        own = [f"w{rng.randrange(10 ** 6)}" for _ in range(40 if i % 2 else 14)]
+        texts.append(" ".join(own) + " " + line)
+        if i % 40 == 1:
+            texts.append(" ".join(own[:-1]) + " " + line + " end")
+            texts.append("start " + " ".join(own) + " " + line)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for _ in range(3):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    compared = []
+    worth_comparing = near_duplicates._worth_comparing
+    monkeypatch.setattr(near_duplicates, "_worth_comparing", lambda *tables: compared.append(worth_comparing(*tables)) or compared[0])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component for r in found.collect()} == dict(enumerate(group))
+    assert any(a != b for a, b in enumerate(group))
+    assert compared[0].select("id").distinct().count() < len(texts) / 4
+
+
 def test_repeated_passages_match_every_window(spark, docs):
     rows = _rows()
     first = {}
