@@ -4,7 +4,7 @@ A document's set is its distinct 5-word shingles.  Each shingle flips one bit
 of a sketch, so the Hamming distance of two sketches is a lower bound of the
 sets' symmetric difference.  To find partners, shingles are also dealt by hash into
 segments, each of which keeps the XOR of its shingles' hashes.  Sizes fall into bands, and a
-band has one segment more than two similar sets of it can differ in shingles, so they
+band has more segments than two similar sets of it can differ in shingles, so they
 agree in some segment.  Documents are joined on segments, and every candidate is
 measured on its text.  A document also enters the band below if a smaller partner may lie there.
 
@@ -12,7 +12,7 @@ measured on its text.  A document also enters the band below if a smaller partne
   no more than the shingles they may differ in.  Sets like that are dealt once more by another hash,
   until one isn't.
 * Of a set of 256 shingles or more only SEGMENTS segments are kept.  At the threshold about half of
-  them agree, so none does with a chance below 1e-16, less than that of two equal shingle hashes.
+  them agree, so none does with a chance below 1e-20, less than that of two equal shingle hashes.
 * A line that many documents share fills common segments.  Documents that agree in such segments alone differ
   in all of their rare ones, so only those with few rare segments are compared there.
 """
@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 #: Documents are linked when 100 * shared >= PERCENT * all shingles of both.
 PERCENT = 80
 #: Segments that are kept of a set, in each of its bands.
-SEGMENTS = 64
-#: Shingles per segment in the largest set of a band that has more than SEGMENTS segments.
+SEGMENTS = 85
+#: Shingles per segment in the largest set of a band.
 SEGMENT_SHINGLES = 3
 #: Similar sets differ in so many kept segments with a chance below 1e-14.
 RARE_SEGMENTS = 54
@@ -64,8 +64,7 @@ def _band_segments(band: int, found: np.ndarray) -> list[np.ndarray]:
     differences = (100 - PERCENT) * ((2 << band) - 1) // PERCENT
     if not differences:
         return []  # only equal sets are similar
-    whole = differences < SEGMENTS
-    count = differences + 1 if whole else (2 << band) // SEGMENT_SHINGLES
+    count = max(differences + 1, (2 << band) // SEGMENT_SHINGLES)
     values, keys = mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)), []
     for deal in range(1 << DEAL_BITS):
         segment = ((mix(found + np.uint64(deal + 1)) >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -76,7 +75,7 @@ def _band_segments(band: int, found: np.ndarray) -> list[np.ndarray]:
         if len(held):
             parity = np.bitwise_xor.reduceat(values[order], starts)
             keys.append(mix(parity + held * np.uint64(0xD6E8FEB86659FD93)) & ~np.uint64(DEAL_MASK) | tag)
-        if not whole or PERCENT * len(held) > (100 - PERCENT) * len(found):
+        if count > SEGMENTS or PERCENT * len(held) > (100 - PERCENT) * len(found):
             break
     return keys
 
@@ -153,6 +152,14 @@ def _worth_comparing(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
     return kept.select("segment", "id", "component", "main").join(sets.select("id", "n", "sketch"), "id")
 
 
+def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) whose sketches don't rule them out."""
+    sketch = F.struct("n", "sketch")
+    return (pairs.distinct().join(sets.select(F.col("id").alias("b"), sketch.alias("y")), "b")
+            .join(sets.select(F.col("id").alias("a"), sketch.alias("x")), "a")
+            .where(SKETCHES_ARE_NEAR).select("a", "b").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component) for each row: the smallest key reachable by links.
 
@@ -177,14 +184,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = (held.groupBy("segment").agg(F.min("id").alias("least"), F.max("id").alias("greatest"), F.count("*").alias("members"))
               .where("least < greatest").drop("greatest"))
     members = written(held.join(shared, "segment").distinct(), "shared-segments")
-    sketches = sets.select("id", "n", "sketch")
-    first = (members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-             .join(sketches.select(F.col("id").alias("b"), F.struct("n", "sketch").alias("y")), "b")
-             .join(sketches.select(F.col("id").alias("a"), F.struct("n", "sketch").alias("x")), "a")
-             .where(SKETCHES_ARE_NEAR).select("a", "b").distinct())
+    first = _near(members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")), sets)
     links = written(_verified(first, rows).unionAll(copies), "links")
 
-    # Members that the least key doesn't connect may still be similar to each other or to those that it does.
+    # Members that these don't connect may still be similar to each other or to those that they do.
     open_rows = written(_worth_comparing(members, connected_components(links), sets), "open-segments")
     one, other = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
     second = (one.join(other, F.expr(f"""x.segment = y.segment and x.component <> y.component
