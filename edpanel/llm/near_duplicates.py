@@ -160,12 +160,23 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(SKETCHES_ARE_NEAR).select("a", "b").distinct())
 
 
+def _with_chosen_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each segment's members with one of them, chosen by hash, that is in another component.
+
+    Similar documents share many segments, so each meets many others of its group here.
+    """
+    placed = members.where("members > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    order = F.xxhash64("id", "segment")
+    chosen = placed.groupBy("segment").agg(F.min_by("id", order).alias("other"), F.min_by("component", order).alias("others"))
+    return placed.join(chosen, "segment").where("component <> others").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component) for each row: the smallest key reachable by links.
 
     Documents with equal sets are linked at once and stand for one another.
-    Rows that agree in a segment are first compared with the least key there,
-    and then with each other where that left them in different components, so
+    Rows that agree in a segment are first compared with the least key there, then with
+    another, and then with each other where that left them in different components, so
     a large group of copies costs one comparison a member.  Texts that are null
     or have no words are linked with nothing.  Rows with one key are one node; a null key gets a null component.
     """
@@ -186,6 +197,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = written(held.join(shared, "segment").distinct(), "shared-segments")
     first = _near(members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")), sets)
     links = written(_verified(first, rows).unionAll(copies), "links")
+    more = _near(_with_chosen_members(members, connected_components(links)), sets)
+    links = written(links.unionAll(_verified(more, rows)), "links")
 
     # Members that these don't connect may still be similar to each other or to those that they do.
     open_rows = written(_worth_comparing(members, connected_components(links), sets), "open-segments")
