@@ -52,3 +52,9 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, name):
     exchange = tree.index("Exchange")
     assert "WindowGroupLimit" in tree[exchange:], name
     assert "WindowGroupLimit" in tree[:exchange], name
+
+
+def test_filters_on_the_outcome_do_not_read_the_month_again(spark):
+    plan = _plan(jobs.late_rows(spark, data_dir("sf0.001")))
+    conditions = [line for line in plan.split("\n") if line.startswith("Condition")]
+    assert conditions and not any("PeriodLabel, -" in line for line in conditions)
