@@ -27,7 +27,9 @@ def _hand_overs(facts: DataFrame, orgs: DataFrame) -> DataFrame:
              .join(orgs.select(F.col(ENTITY).alias("code"), "ParentOrg"), "code").where("size > 0 and ParentOrg is not null"))
     columns = ["ParentOrg", "at", "is_new", "code", "size", "first_period", "last_period"]
     old = spans.join(F.broadcast(following.where("at is not null")), "last_period").withColumn("is_new", F.lit(False))
-    new = spans.withColumn("at", F.col("first_period")).withColumn("is_new", F.lit(True))
+    # Most organisations began in the table's first month, so they took over from none.
+    new = (spans.withColumn("at", F.col("first_period")).withColumn("is_new", F.lit(True))
+           .join(F.broadcast(following.select("at").where("at is not null")), "at", "left_semi"))
     return old.select(columns).unionAll(new.select(columns))
 
 
@@ -44,8 +46,9 @@ def organisation_successors(facts: DataFrame, orgs: DataFrame, most: float = MOS
     _hand_overs(facts, orgs).write.parquet(f"{work}/open-0")
     group = ["ParentOrg", "at"]
     here = F.struct("size", "code", "first_period", "last_period")
-    below = Window.partitionBy(*group).orderBy("size").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    above = Window.partitionBy(*group).orderBy("size").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both frames begin at the first row, so each is a running value; one that ends at the last row is worked out anew for every row.
+    below, above = (Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                    for order in (F.asc("size"), F.desc("size")))
     matched, turn = [], 0
     while True:
         rows = spark.read.parquet(f"{work}/open-{turn}")

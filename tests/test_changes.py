@@ -43,6 +43,13 @@ def test_successors_match_greedy_pairs(spark):
     assert changes.organisation_successors(facts.limit(0), orgs).count() == 0
 
 
+def test_organisations_of_the_first_month_took_over_from_none(spark):
+    facts = _facts(spark, [(m, "old", 100, None, None) for m in MONTHS[:5]] + [(m, "new", 100, None, None) for m in MONTHS[5:8]])
+    orgs = spark.createDataFrame([("old", "P", "n"), ("new", "P", "n")], ORGANISATION_SCHEMA)
+    assert sorted((r.code, r.is_new, r["at"]) for r in changes._hand_overs(facts, orgs).collect()) == [
+        ("new", True, MONTHS[5]), ("old", False, MONTHS[5])]
+
+
 def _brute_levels(values, shortest):
     n = len(values)
     best = None
