@@ -65,6 +65,21 @@ def test_streamed_refresh_equals_batch_refresh(spark, landed, refreshed, tmp_pat
         assert _rows(getattr(store, table)(spark)) == _rows(getattr(refreshed, table)(spark))
 
 
+@pytest.mark.parametrize("job", ["refresh"])
+def test_one_landed_file_is_parsed_by_several_tasks(spark, landed, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(rs, "new_work_dir", lambda spark, label: str(tmp_path / "work"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store, checkpoint = _store(spark, tmp_path / "store"), str(tmp_path / "checkpoint")
+        if job == "refresh":
+            rs.refresh_stream(spark, landed[0], store, checkpoint)
+        else:
+            rs.stream_organisation_totals(spark, landed[0], store, str(tmp_path / "totals"), checkpoint)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "work" / "0").glob("part-*"))) > 1
+
+
 def test_charts_hold_the_four_reports(spark, refreshed):
     facts, orgs = refreshed.facts(spark), refreshed.organisations(spark)
     code = trends.top_emergency_trends(facts, orgs).first().OrgCode
