@@ -65,7 +65,7 @@ def test_streamed_refresh_equals_batch_refresh(spark, landed, refreshed, tmp_pat
         assert _rows(getattr(store, table)(spark)) == _rows(getattr(refreshed, table)(spark))
 
 
-@pytest.mark.parametrize("job", ["refresh"])
+@pytest.mark.parametrize("job", ["refresh", "totals"])
 def test_one_landed_file_is_parsed_by_several_tasks(spark, landed, tmp_path, monkeypatch, job):
     monkeypatch.setattr(rs, "new_work_dir", lambda spark, label: str(tmp_path / "work"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
