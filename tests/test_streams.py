@@ -80,6 +80,16 @@ def test_one_landed_file_is_parsed_by_several_tasks(spark, landed, tmp_path, mon
     assert len(list((tmp_path / "work" / "0").glob("part-*"))) > 1
 
 
+@pytest.mark.parametrize("job", ["counts"])
+def test_streams_keep_what_they_have_seen_in_tables(spark, landed, tmp_path, job):
+    sink, checkpoint = str(tmp_path / "sink"), tmp_path / "checkpoint"
+    if job == "counts":
+        rs.stream_period_counts(spark, landed[0], src.monthly_facts(spark, support.data_dir("sf0.001")), sink, str(checkpoint))
+    else:
+        rs.stream_rejects(spark, landed[0], sink, str(checkpoint))
+    assert (checkpoint / "commits").is_dir() and not (checkpoint / "state").exists()
+
+
 def test_charts_hold_the_four_reports(spark, refreshed):
     facts, orgs = refreshed.facts(spark), refreshed.organisations(spark)
     code = trends.top_emergency_trends(facts, orgs).first().OrgCode
