@@ -80,7 +80,7 @@ def test_one_landed_file_is_parsed_by_several_tasks(spark, landed, tmp_path, mon
     assert len(list((tmp_path / "work" / "0").glob("part-*"))) > 1
 
 
-@pytest.mark.parametrize("job", ["counts"])
+@pytest.mark.parametrize("job", ["counts", "rejects"])
 def test_streams_keep_what_they_have_seen_in_tables(spark, landed, tmp_path, job):
     sink, checkpoint = str(tmp_path / "sink"), tmp_path / "checkpoint"
     if job == "counts":
