@@ -73,8 +73,9 @@ def trend_charts(facts: DataFrame, orgs: DataFrame, code: str, n: int = 5) -> Da
         return rows.select(F.lit(name).alias("chart"), "rank", ENTITY, "OrgName", PERIOD, F.col(value).cast("bigint").alias("value"))
 
     def own(rows: DataFrame) -> DataFrame:
-        named = orgs.where(F.col(ENTITY) == F.lit(code)).select(ENTITY, "OrgName")
-        return rows.withColumn(ENTITY, F.lit(code)).withColumn("rank", F.lit(None).cast("int")).join(F.broadcast(named), ENTITY)
+        named = orgs.where(F.col(ENTITY) == F.lit(code)).agg(F.max(F.struct("OrgName"))).scalar()
+        return (rows.select("*", F.lit(code).alias(ENTITY), F.lit(None).cast("int").alias("rank"), named.alias("_named"))
+                .where("_named is not null").withColumn("OrgName", F.col("_named.OrgName")))
 
     return (chart("top_long_waits", top_long_wait_trends(facts, orgs, n), LONG_WAIT)
             .unionAll(chart("top_emergencies", top_emergency_trends(facts, orgs, n), "EmergencySum"))
