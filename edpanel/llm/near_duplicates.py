@@ -19,6 +19,8 @@ measured on its text.  A document also enters the band below if a smaller partne
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,9 +100,14 @@ def parity_sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(bool)).view(np.int64)
 
 
+def _each(texts: pa.Array) -> Iterator[bytes | None]:
+    """The texts one by one, so that a batch of long ones isn't held in memory twice."""
+    return (text.as_py() for text in texts.cast(pa.binary()))
+
+
 def _print(texts: pa.Array) -> pa.Array:
     found = []
-    for text in texts.cast(pa.binary()).to_pylist():
+    for text in _each(texts):
         own = shingles(text)
         signed = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)]).view(np.int64)
         found.append((len(own), *signed.tolist(), parity_segments(own).view(np.int64),
@@ -112,7 +119,7 @@ def _print(texts: pa.Array) -> pa.Array:
 
 def _are_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     found, last, one = [], None, None
-    for x, y in zip(a.cast(pa.binary()).to_pylist(), b.cast(pa.binary()).to_pylist()):
+    for x, y in zip(_each(a), _each(b)):
         if one is None or x != last:
             last, one = x, shingles(x)
         other = shingles(y)
@@ -133,8 +140,9 @@ def _verified(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _worth_comparing(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members of segments that hold several components, with their sketches and the component of the segment's least key.
+    """Members of segments that hold several components: one row each, with its sketch and its places in such segments.
 
+    A place has the member's component and that of the segment's least key.
     Of common segments only those members stay whose other segments leave room for a partner.
     """
     placed = (members.where("members > 2").join(groups, "id", "left")
@@ -149,7 +157,22 @@ def _worth_comparing(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
     open_rows = placed.join(split, "segment").where("id <> least").withColumn("deal", deal)
     is_common = F.col("members") > COMMON_MEMBERS
     kept = open_rows.where(~is_common).unionByName(open_rows.where(is_common).join(crowded, ["id", "deal"], "left_semi"))
-    return kept.select("segment", "id", "component", "main").join(sets.select("id", "n", "sketch"), "id")
+    places = kept.groupBy("id").agg(F.collect_list(F.struct("segment", "component", "main")).alias("places"))
+    return places.join(sets.select("id", "n", "sketch"), "id")
+
+
+def _near_in_open_segments(open_members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members in different components whose sketches don't rule them out.
+
+    Two members meet in the least segment that both have a place in, so a pair comes once however many they share.
+    """
+    placed = (open_members.select("id", "n", "sketch", F.col("places.segment").alias("held"), F.explode("places").alias("place"))
+              .select("id", "n", "sketch", "held", "place.*"))
+    return (placed.where("component <> main").alias("x")
+            .join(placed.alias("y"), F.expr(f"""x.segment = y.segment and x.component <> y.component
+                  and (x.id < y.id or y.component = y.main) and {SKETCHES_ARE_NEAR}
+                  and array_min(array_intersect(x.held, y.held)) = x.segment"""))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
 def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -201,11 +224,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = written(links.unionAll(_verified(more, rows)), "links")
 
     # Members that these don't connect may still be similar to each other or to those that they do.
-    open_rows = written(_worth_comparing(members, connected_components(links), sets), "open-segments")
-    one, other = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
-    second = (one.join(other, F.expr(f"""x.segment = y.segment and x.component <> y.component
-                       and (x.id < y.id or y.component = y.main) and {SKETCHES_ARE_NEAR}"""))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    open_members = written(_worth_comparing(members, connected_components(links), sets), "open-segments")
+    second = _near_in_open_segments(open_members).distinct()
     groups = connected_components(links.unionAll(_verified(second, rows)))
     return (prints.join(groups, "id", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component")))

@@ -99,6 +99,16 @@ def test_documents_that_share_a_common_line_are_compared_with_few(spark, monkeyp
     assert compared[0].select("id").distinct().count() < len(texts) / 4
 
 
+def test_members_of_many_common_segments_are_compared_once(spark):
+    def member(id, component, *segments):
+        return id, 100, [0] * near_duplicates.SKETCH_WORDS, [(segment, component, 1) for segment in segments]
+
+    members = spark.createDataFrame([member(1, 1, 3, 4, 9), member(5, 5, 2, 3, 4, 9), member(7, 7, 4, 9), member(8, 7, 9, 11)],
+                                    "id long, n long, sketch array<long>, places array<struct<segment:long,component:long,main:long>>")
+    pairs = near_duplicates._near_in_open_segments(members).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 5), (1, 7), (1, 8), (5, 7), (5, 8)]
+
+
 def test_repeated_passages_match_every_window(spark, docs):
     rows = _rows()
     first = {}
