@@ -2,9 +2,9 @@
 
 Where a token of each tokenizer ends at the same byte, the text can be cut; the
 tokens between two cuts form a group, and all pairs across a group are links.
-Both tokenizers begin tokens at spaces, so the ends that they share before
-such tokens split a text into windows of about a word each.  Words come again
-and again, and so do their windows: each is aligned once and remembered by its token ids.
+Both tokenizers begin a token at a single space between two words and join nothing across
+it, so a text is as good as its words.  Words come again and again: each is tokenised and aligned
+once and remembered, and new words are worked out many at a time.
 
 Links are then weighed by how many documents hold the same pair of ids linked.
 """
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +29,24 @@ from pyspark.sql.types import StructField, StructType
 from edpanel.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, byte_alphabet
 from edpanel.llm.tables import free_name, join_counted, written
 
-#: Bytes of window alignments that a process remembers, about; beyond that it starts anew.
+#: Bytes of word alignments that a process remembers, about; beyond that, words that haven't come again lately are dropped.
 MEMO_BYTES = 24 << 20
 #: In groups with more links than this, repeated ids are counted before they are paired.
 LARGE_GROUP = 1 << 10
-#: Longer texts are tokenised part by part, cut between words where neither tokenizer can join them.
+#: Characters of new words that are tokenised together, about.
 PART_CHARS = 1 << 18
 #: Bytes of text after which a batch of results is handed on.
 BATCH_BYTES = 1 << 20
 
-_WORD_GAP = re.compile("(?<=[a-zA-Z]) (?=[a-zA-Z])")
+_WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
+_NO_GAP = re.compile(r"(?!)")
 ALIGNED = "n_a long, n_b long, n_groups long, links array<struct<pair:bigint,times:bigint>>, groups string"
 
 
-@dataclass(frozen=True, slots=True)
-class Window:
+@dataclass(slots=True, eq=False)
+class Word:
+    n_a: int
+    n_b: int
     groups: str  # each followed by a semicolon
     n_groups: int
     links: bytes  # pairs of ids as numbers (int64); a pair may come again
@@ -59,7 +63,7 @@ def _counted_ids(ids: np.ndarray, sizes: np.ndarray, large: np.ndarray) -> tuple
 
 
 class Aligner:
-    """A byte-level vocabulary (a) and a piece model (b), with the windows met so far."""
+    """A byte-level vocabulary (a) and a piece model (b), with the words met lately."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
         vocabulary, alphabet = json.loads(byte_model)["model"]["vocab"], byte_alphabet()
@@ -71,21 +75,23 @@ class Aligner:
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
                             for i, name in enumerate(names)]
-        self.sizes_a, self.spaced_a = np.zeros(max(ranks.values()) + 1, np.int64), np.zeros(max(ranks.values()) + 1, bool)
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
-            self.sizes_a[i], self.spaced_a[i] = len(token), token.startswith(b" ")
+            self.sizes_a[i] = len(token)
         self.sizes_b = np.array([len(p) for p in self.piece_bytes])
-        self.spaced_b = np.array([p.startswith(b" ") for p in self.piece_bytes])
+        # A model whose pieces go on after a space has to see each text whole.
+        self.gap = _NO_GAP if any(" " in p.decode(errors="ignore").lstrip(" ") for p in self.piece_bytes) else _WORD_GAP
         count = max(len(self.sizes_a), len(self.sizes_b))
         self.comma, self.bar, self.semicolon = (np.array([f"{i}{mark}" for i in range(count)], dtype=object) for mark in ",|;")
-        self.known: dict[tuple[bytes, bytes], Window] = {}
+        #: None stands for a word that the pieces don't give back.
+        self.known: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
         self.known_bytes = 0
         self.byte_model = byte_model
 
-    def align_windows(self, windows: list[tuple[bytes, bytes]]) -> Iterator[Window]:
-        """Groups and links of windows, given as the ids (int32) of both sides, all worked out together."""
-        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*windows))
-        # Both sides of every window cover the same bytes, so ends can be compared across the whole row of windows.
+    def align_words(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> Iterator[Word]:
+        """Groups and links of words, given as the ids of both sides and each word's bytes, all worked out together."""
+        # Both sides of every word cover the same bytes, so ends can be compared across the whole row of words.
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         is_end = np.zeros((2, int(ends_a[-1]) + 1), dtype=bool)
         is_end[0, ends_a], is_end[1, ends_b] = True, True
@@ -108,25 +114,14 @@ class Aligner:
         y = np.repeat(np.cumsum(n_b) - n_b, n_links) + place % width
         links, times = (ids_a[x] << 32 | ids_b[y]).tobytes(), (times_a[x] * times_b[y]).tobytes()
 
-        ends = np.cumsum([[len(own) // 4, len(other) // 4] for own, other in windows], axis=0)
-        groups = np.searchsorted(until_a, ends[:, 0], side="right")
-        first = first_group = first_link = 0
-        for end, group, link in zip(ends.sum(1).tolist(), groups.tolist(), (8 * link_ends[groups - 1]).tolist()):
-            yield Window("".join(listed[first:end]), group - first_group, links[first_link:link], times[first_link:link])
-            first, first_group, first_link = end, group, link
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
-        """The ids of both sides between anchors: places where a token of each side begins with a space."""
-        starts_a, starts_b = np.cumsum(self.sizes_a[a]) - self.sizes_a[a], np.cumsum(self.sizes_b[b]) - self.sizes_b[b]
-        spaced_a, spaced_b = np.flatnonzero(self.spaced_a[a]), np.flatnonzero(self.spaced_b[b])
-        marked = np.zeros(int(max(starts_a[-1], starts_b[-1])) + 1, dtype=bool)
-        marked[starts_a[spaced_a]] = True
-        cuts_b = spaced_b[marked[starts_b[spaced_b]]]
-        cuts_a = np.searchsorted(starts_a, starts_b[cuts_b])
-        # Text begins with a space on both sides, so the first cut is at 0.
-        whole_a, whole_b = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
-        at_a, at_b = (4 * np.append(cuts_a, len(a))).tolist(), (4 * np.append(cuts_b, len(b))).tolist()
-        return [(whole_a[i:j], whole_b[k:m]) for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:])]
+        word_ends = np.cumsum(sizes)
+        until = [np.searchsorted(ends, word_ends, side="right") for ends in (ends_a, ends_b, ends_a[last_a])]
+        counts = zip(*(np.diff(ends, prepend=0).tolist() for ends in until))
+        first = first_link = 0
+        for (in_a, in_b, in_groups), link in zip(counts, (8 * link_ends[until[2] - 1]).tolist()):
+            end = first + in_a + in_b
+            yield Word(in_a, in_b, "".join(listed[first:end]), in_groups, links[first_link:link], times[first_link:link])
+            first, first_link = end, link
 
     def _byte_tokens(self, text: str) -> np.ndarray:
         try:
@@ -137,40 +132,60 @@ class Aligner:
             codec.special = None
             return np.frombuffer(codec.encode(text), dtype=np.int32)
 
-    def tokens(self, text: str) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Token ids of both sides for each part of a text, or none if the pieces don't give the text back."""
-        parts, start = [], 0
-        while start < len(text):
-            gap = _WORD_GAP.search(text, start + PART_CHARS)
-            part = text[start:gap.start() if gap else len(text)]
-            b = self.pieces.encode(part)
-            if b"".join(map(self.piece_bytes.__getitem__, b)) != b" " + part.encode():
-                return []
-            parts.append((self._byte_tokens(" " + part), np.array(b)))
-            start = gap.end() if gap else len(text)
-        return parts
+    def _learn(self, words: list[str]) -> None:
+        """Tokenise and align new words as one text, or in halves if the pieces don't give it back."""
+        text = " ".join(words)
+        b = self.pieces.encode(text)
+        if b"".join(map(self.piece_bytes.__getitem__, b)) == b" " + text.encode():
+            sizes = np.array([len(word.encode()) + 1 for word in words])
+            found = self.align_words(self._byte_tokens(" " + text).astype(np.int64), np.array(b), sizes)
+            for word, aligned in zip(words, found):
+                self.known[word] = aligned
+                self.known_bytes += 400 + len(word) + len(aligned.groups) + 2 * len(aligned.links)
+        elif len(words) == 1:
+            self.known[text] = None
+            self.known_bytes += 400 + len(text)
+        else:
+            self._learn(words[:len(words) // 2])
+            self._learn(words[len(words) // 2:])
+
+    def _recall(self, words: Iterable[str]) -> None:
+        """See to it that all these words are known."""
+        if self.known_bytes > MEMO_BYTES // 2:
+            self.known, self.older, self.known_bytes = {}, self.known, 0
+        new, chars = [], 0
+        for word in words:
+            if word in self.known:
+                continue
+            if word in self.older:
+                aligned = self.known[word] = self.older[word]
+                self.known_bytes += 400 + len(word) + (len(aligned.groups) + 2 * len(aligned.links) if aligned else 0)
+                continue
+            if word[:1].isspace() or word[-1:].isspace():
+                # White space at a text's edge would join with the space before the next word.
+                self._learn([word])
+                continue
+            new.append(word)
+            chars += len(word)
+            if chars > PART_CHARS:
+                self._learn(new)
+                new, chars = [], 0
+        if new:
+            self._learn(new)
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray, str]]:
         """For each text its numbers of tokens and groups, its distinct links with their times, and its groups."""
-        if self.known_bytes > MEMO_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
-        counts, rows = [], []
-        for text in texts:
-            parts = self.tokens(text)
-            counts.append((sum(len(a) for a, _ in parts), sum(len(b) for _, b in parts)))
-            rows.append([window for part in parts for window in self.windows(*part)])
-        new = list(dict.fromkeys(ids for row in rows for ids in row if ids not in self.known))
-        if new:
-            for ids, window in zip(new, self.align_windows(new)):
-                self.known[ids] = window
-                self.known_bytes += 400 + len(window.groups) + 2 * len(window.links)
-        for (n_a, n_b), row in zip(counts, rows):
-            met = [self.known[ids] for ids in row]
+        rows = [self.gap.split(text) if text else [] for text in texts]
+        self._recall(dict.fromkeys(chain.from_iterable(rows)))
+        for row in rows:
+            met = [self.known[word] for word in row]
+            if None in met:
+                met = []
             links, places = np.unique(np.frombuffer(b"".join([w.links for w in met]), np.int64), return_inverse=True)
             times = np.zeros(len(links), np.int64)
             np.add.at(times, places, np.frombuffer(b"".join([w.times for w in met]), np.int64))
-            yield n_a, n_b, sum([w.n_groups for w in met]), links, times, "".join([w.groups for w in met])[:-1]
+            yield (sum([w.n_a for w in met]), sum([w.n_b for w in met]), sum([w.n_groups for w in met]), links, times,
+                   "".join([w.groups for w in met])[:-1])
 
 
 _loaded: dict[int, Aligner] = {}

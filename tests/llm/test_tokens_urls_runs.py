@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_long_texts_are_tokenised_like_short_ones(monkeypatch):
     assert n_a == n_groups == 900_001 and groups.startswith("257|")
 
 
+def test_words_that_come_again_are_tokenised_once():
+    with open(jobs.vocabulary_path(), encoding="utf-8") as a, open(PIECES, "rb") as b:
+        models = a.read(), b.read()
+    aligner, seen = token_alignment.Aligner(*models), []
+    pieces = aligner.pieces
+    aligner.pieces = SimpleNamespace(encode=lambda text: seen.append(text) or pieces.encode(text))
+    list(aligner.align(["one word and one word more", "one word"]))
+    assert seen == ["one word and more"]
+    texts = ["one word and one word more", " edge  ", "more and more ", "\u2581 word", "one word"]
+    found = [repr(row) for row in aligner.align(texts)]
+    assert found == [repr(row) for text in texts for row in token_alignment.Aligner(*models).align([text])]
+
+
 def test_url_rules_match_every_rule_in_turn(spark):
     rng = random.Random(2)
     hosts = ["net", "example.net", "a.example.net", "ample.net", "org", "x.org", "example.com", "EXAMPLE.com", "", "a..net", "münchen.org"]
