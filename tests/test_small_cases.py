@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edpanel.functions.measures import to_count
 from edpanel.functions.periods import normalise_period
 from edpanel.operators.cohort import always_positive_cohort, complete_cohort
-from edpanel.operators.parse import classify_lines, parse_releases, refresh_rejects
+from edpanel.operators.parse import accepted_lines, classify_lines, parse_releases, refresh_rejects
 from edpanel.plans import panel_reports, release_audits, trends
 from edpanel.plans.refresh import refresh
 from edpanel.schema import FACT_SCHEMA, MEASURES, RELEASE_LINE_SCHEMA
@@ -231,3 +231,12 @@ def test_month_names_are_ascii(spark):
     labels = ["X-Aprıl-2021", "X-AUGUſT-2021", "X-aPRIL-2021"]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "i int, label string")
     assert [r[0] for r in df.orderBy("i").select(normalise_period("label")).collect()] == [None, None, "2021-04"]
+
+
+def test_lines_with_odd_counts_are_read_field_by_field(spark):
+    """Made-up counts that a plain cast would read differently, alone and beside plain ones."""
+    odd = {"12": 12, " 12 ": 12, "12.0": 12, "-3": -3, "007": 7, "-0": 0, "+5": None, "\t5": None, "7.5": None, "-": None, "": None, "9" * 20: None}
+    lines = spark.createDataFrame([("made-up.csv", i, f"X-JUNE-2023,A,P,N,{text}" + ",1" * 17) for i, text in enumerate(odd, 2)],
+                                  "file_name string, line_no long, raw_text string").withColumn("received_at", F.current_timestamp())
+    found = accepted_lines(lines).orderBy("line_no").select(MEASURES[0], MEASURES[-1]).collect()
+    assert [tuple(row) for row in found] == [(count, 1) for count in odd.values()]
