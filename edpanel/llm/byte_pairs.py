@@ -21,13 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Contractions, then letters, digits or signs with one space before, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces kept with their ids, and their greatest length; the cache starts anew when it is full.
+#: Pieces kept with their ids, and their greatest length.
 CACHE_ENTRIES = 600_000
 CACHED_CHARS = 64
 #: Tokens that the decoder takes at a time.
@@ -42,17 +43,22 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class _Pieces(dict):
-    """Encoded ids, as int32 bytes, of the pieces that a process has met."""
+    """Encoded ids, as int32 bytes, of the pieces that a process has met.
+
+    When half of the entries are new, those that haven't been used since the last time are dropped.
+    """
 
     def __init__(self, encode_piece, entries: int):
         super().__init__()
         self.encode_piece = encode_piece
         self.entries = entries
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = self.encode_piece(piece)
+        found = self.older.get(piece) or self.encode_piece(piece)
         if len(piece) <= CACHED_CHARS:
-            if len(self) >= self.entries:
+            if 2 * len(self) >= self.entries:
+                self.older = self.copy()
                 self.clear()
             self[piece] = found
         return found
@@ -80,6 +86,11 @@ class BytePairCodec:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pieces = _Pieces(self._encode_piece, cache_entries)
         self.neighbours: dict[tuple[int, int], bool] = {}
+        #: Merges short pieces in compiled code, by token ids instead of the merge list; that is the same if ids follow the list.
+        self.merger = None
+        merged = [*self.of_byte, *(value % len(self.tokens) for value in self.merges.values())]
+        if merged[256:] == sorted(set(merged[256:])) and len(set(merged)) == len(ids) and max(self.of_byte) < min(merged[256:], default=256):
+            self.merger = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ids, special_tokens={})
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply the lowest-ranked merge, leftmost first, until none is left."""
@@ -138,7 +149,7 @@ class BytePairCodec:
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         if len(data) <= self.lookahead:
-            return array("i", self.merge(data)).tobytes()
+            return array("i", self.merger.encode_ordinary(piece) if self.merger else self.merge(data)).tobytes()
         return b"".join(array("i", stable).tobytes() for stable in self.stream(data))
 
     def _encode_plain(self, text: str) -> bytes:

@@ -170,6 +170,17 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert row.back == text
 
 
+def test_pieces_in_use_are_merged_once(monkeypatch):
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        codec = byte_pairs.BytePairCodec(file.read(), cache_entries=8)
+    merged, merge = [], codec.pieces.encode_piece
+    monkeypatch.setattr(codec.pieces, "encode_piece", lambda piece: merged.append(piece) or merge(piece))
+    for letter in "abcdefghijklmnopqrstuvwxyz":
+        wanted = [*codec.merge(f"rare{letter}".encode()), *codec.merge(b" common")]
+        assert codec.encode(f"rare{letter} common") == np.array(wanted, np.int32).tobytes()
+    assert merged.count(" common") == 1
+
+
 def test_licenses_by_phrase_and_notice(spark):
     texts = ["Under the MIT-License. mit license", "Licensed under the Apache License, version 2.0\nmore", None, "",
              "x\nPermission is hereby granted free of charge to any person who obtained a copy\ny", "license"]
