@@ -40,6 +40,8 @@ USUAL_WEIGHT = 0.1
 #: One labelled document in so many is kept for calibration, or fewer if that makes more than about CALIBRATION_TEXTS.
 CALIBRATION_FOLD = 8
 CALIBRATION_TEXTS = 20_000
+#: Texts whose words a worker process holds at a time.
+TEXTS_AT_ONCE = 1_000
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -58,20 +60,22 @@ def continuations(text: bytes | None) -> np.ndarray:
     return words[first]
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Continuation counts of (toxic, text) rows, given out for so many texts at a time that they take little memory."""
+    parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+    for part in parts:
+        toxic = part.column(0).to_numpy(zero_copy_only=False) > 0
+        found = [continuations(t) for t in part.column(1).cast(pa.binary()).to_pylist()]
+        words, places = np.unique(np.concatenate(found), return_inverse=True)
+        of_toxic = np.bincount(places, np.repeat(toxic, [len(f) for f in found]), len(words)).astype(np.int64)
+        ordinary = np.bincount(places, minlength=len(words)) - of_toxic
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(ordinary), pa.array(of_toxic)],
+                                         ["word", "ordinary", "toxic"])
+
+
 def count_continuations(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
     """(word, ordinary, toxic): each word's continuation counts in both classes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch.column(0).to_numpy(zero_copy_only=False) > 0
-            found = [continuations(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            if found:
-                words, places = np.unique(np.concatenate(found), return_inverse=True)
-                of_toxic = np.bincount(places, np.repeat(toxic, [len(f) for f in found]), len(words)).astype(np.int64)
-                ordinary = np.bincount(places, minlength=len(words)) - of_toxic
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(ordinary), pa.array(of_toxic)],
-                                                 ["word", "ordinary", "toxic"])
-
-    return (labelled.select(F.col(label).cast("int"), F.col(text)).mapInArrow(count, "word long, ordinary long, toxic long")
+    return (labelled.select(F.col(label).cast("int"), F.col(text)).mapInArrow(count_words, "word long, ordinary long, toxic long")
             .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
@@ -162,8 +166,8 @@ def add_evidence(docs: DataFrame, model: ToxicityModel, text: str, output: str)
 
     def look_up(texts: pa.Array) -> pa.Array:
         sizes, found, shares = [0], [], []
-        for data in texts.cast(pa.binary()).to_pylist():
-            words = _words(data)
+        for data in texts.cast(pa.binary()):
+            words = _words(data.as_py())
             at = _slots(words)
             near, uses = np.unique(words[(slots[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)], return_counts=True)
             found.append(near.view(np.int64))

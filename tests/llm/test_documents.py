@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,6 +182,15 @@ def test_pieces_in_use_are_merged_once(monkeypatch):
     assert merged.count(" common") == 1
 
 
+def test_words_are_counted_for_few_texts_at_a_time():
+    texts, toxic = [f"same w{i} same" for i in range(2_500)], [i % 2 for i in range(2_500)]
+    counted = list(toxicity.count_words(iter([pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(texts)], ["toxic", "text"])])))
+    assert max(part.num_rows for part in counted) <= toxicity.TEXTS_AT_ONCE + 1
+    totals = pa.Table.from_batches(counted).group_by("word").aggregate([("ordinary", "sum"), ("toxic", "sum")])
+    # The common word follows the start of each text, and a word of its own.
+    assert sorted(totals["toxic_sum"].to_pylist())[-1] == 2_500 and totals.num_rows == 2_501
+
+
 def test_licenses_by_phrase_and_notice(spark):
     texts = ["Under the MIT-License. mit license", "Licensed under the Apache License, version 2.0\nmore", None, "",
              "x\nPermission is hereby granted free of charge to any person who obtained a copy\ny", "license"]
