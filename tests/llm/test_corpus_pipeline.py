@@ -70,3 +70,15 @@ def test_jobs_return_their_columns(spark, folder):
     assert jobs.toxic_documents(spark, folder).columns == ["doc_id", "held_out", "score", "predicted"]
     assert jobs.near_duplicate_documents(spark, folder).columns == ["doc_id", "n_shingles", "component_id"]
     assert jobs.benchmark_contamination(spark, folder).where("contaminated").first().doc_id == 7
+
+
+def test_few_texts_go_to_a_worker_at_a_time(spark):
+    setting = corpus_pipeline.BATCH_SETTING
+    before = spark.conf.get(setting)
+    try:
+        for given, kept in [("10000", "1000"), ("0", "1000"), ("200", "200")]:
+            spark.conf.set(setting, given)
+            corpus_pipeline.limit_batches(spark)
+            assert spark.conf.get(setting) == kept
+    finally:
+        spark.conf.set(setting, before)
